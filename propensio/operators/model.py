@@ -163,9 +163,15 @@ def scaled_array(bounds_col: str = "_bounds", spec: FeatureSpec = DEFAULT_SPEC)
 
 
 def logistic_regression(
-    max_iter: int = 100, reg: float = 0.001, l1_ratio: float = 0.7, tol: float = 1e-6, label: str = "next_7d_page_views"
+    max_iter: int = 1000, reg: float = 0.001, l1_ratio: float = 0.7, tol: float = 1e-9, label: str = "next_7d_page_views"
 ) -> LogisticRegression:
-    """Binomial elastic-net logistic regression on the scaled vector; intercept and standardization on."""
+    """Binomial elastic-net logistic regression on the scaled vector; intercept and standardization on.
+
+    The objective is the mean log-loss plus ``reg * (l1_ratio * |w*sigma|_1 + (1 - l1_ratio)/2 * |w*sigma|^2)``
+    with ``sigma`` the inputs' standard deviations. Min-max scaled inputs with long tails make it badly
+    conditioned: a budget of 100 iterations stops several percent away from the minimiser, so the solver
+    runs to a tight tolerance instead (a few hundred iterations, each one distributed pass).
+    """
     return LogisticRegression(
         featuresCol=SCALED,
         labelCol=label,

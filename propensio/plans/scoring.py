@@ -27,18 +27,17 @@ def scorer_for(model: LinearModel | PipelineModel) -> Scorer:
     return lambda df, keep: predict(model, df, keep)
 
 
-def score_prepared(
+def scored_members(
     rows: DataFrame,
     audience: DataFrame,
     model: LinearModel | PipelineModel,
     dedupe: bool = False,
-    by_day: bool = False,
 ) -> DataFrame:
-    """Score prepared rows of audience users and rank them into deciles.
+    """Prepared rows of audience users, each stored row scored once, with ``copies``.
 
-    Each stored row is scored once. Without ``dedupe`` a user listed k times in the audience stands for
-    k rows: the ranking weighs the row by k, and the k copies are written out only at the end. With
-    ``by_day`` every ``ds`` is ranked on its own.
+    Without ``dedupe`` a user listed k times in the audience stands for k rows (``copies = k``); with it,
+    ``copies = 1``. The audience side is reduced to one row per user before the join, so the join never
+    multiplies rows and a hot user is split across tasks by adaptive skew handling.
     """
     scorer = scorer_for(model)
     if dedupe:
@@ -46,11 +45,27 @@ def score_prepared(
         members = members.withColumn("copies", F.lit(1).cast("bigint"))
     else:
         members = with_audience_copies(rows, audience)
-    scored = scorer(members, [*CARRIED, "copies"])
+    return scorer(members, [*CARRIED, "copies"])
+
+
+def rank_scored(scored: DataFrame, by_day: bool = False) -> DataFrame:
+    """Deciles over the scored rows, each weighed by its copies, then the copies written out in full.
+
+    ``scored`` is read twice (thresholds, then rows); persist it when it is expensive to recompute.
+    """
     ranked = assign_deciles(scored, "positive_probability", by=["ds"] if by_day else [], weight="copies")
-    if not dedupe:
-        ranked = expand_copies(ranked)
-    return ranked.select(*SCORE_COLUMNS)
+    return expand_copies(ranked).select(*SCORE_COLUMNS)
+
+
+def score_prepared(
+    rows: DataFrame,
+    audience: DataFrame,
+    model: LinearModel | PipelineModel,
+    dedupe: bool = False,
+    by_day: bool = False,
+) -> DataFrame:
+    """Score prepared rows of audience users and rank them into deciles (per day with ``by_day``)."""
+    return rank_scored(scored_members(rows, audience, model, dedupe), by_day)
 
 
 def score_day(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Iterable
 
@@ -42,10 +43,18 @@ def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; jobs keep their intermediate tables there."""
+    """The shared folder the cluster names for checkpoints; jobs keep their intermediate tables there.
+
+    On a cluster ``spark.checkpoint.dir`` must name a folder every executor can reach. Only a local-mode
+    session, where the one machine is the whole cluster, gets a new private folder when it is unset.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="propensio-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -96,3 +105,22 @@ def read_partitioned(spark: SparkSession, target: str, schema: T.StructType) ->
     """Read a partitioned output back with its declared column order and types."""
     df = spark.read.parquet(target)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def has_work_root(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def stabilize(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once for several reads, cutting its lineage when a shared folder is configured.
+
+    With ``spark.checkpoint.dir`` set, a reliable checkpoint writes the rows to that shared folder, so a
+    lost executor costs a re-read instead of recomputing every upstream stage; otherwise the rows are
+    persisted in memory and on local disk.
+    """
+    spark = df.sparkSession
+    if has_work_root(spark):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(work_root(spark))
+        return df.checkpoint(eager=True)
+    return df.persist()
