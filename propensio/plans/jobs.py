@@ -30,9 +30,8 @@ from propensio.sources.tables import (
     stabilize,
     write_coefficients,
     write_partitions,
-    write_scores,
 )
-from propensio.spec import COEFFICIENT_SCHEMA, DEFAULT_SPEC, SCORE_SCHEMA, FeatureSpec
+from propensio.spec import DEFAULT_SPEC, SCORE_SCHEMA, FeatureSpec
 
 
 class TrainingGuardError(ValueError):
@@ -109,10 +108,7 @@ def retrain(
         write_coefficients(coefs, coefficient_target)
     finally:
         split.unpersist()
-    written = read_partitioned(spark, coefficient_target, COEFFICIENT_SCHEMA).where(
-        F.col("retrain_date") == F.lit(run)
-    )
-    return RetrainResult(version, metrics, counts, written)
+    return RetrainResult(version, metrics, counts, coefs)
 
 
 def score_and_write(

@@ -41,8 +41,8 @@ def _published(spark: SparkSession, folder: str, version: str = MODEL_VERSION) -
 def retrain_job(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain for the run date on a random 1% sample; returns the coefficient partition it wrote."""
     root = fresh_location(spark, "retrain")
-    result = jobs.retrain(load(spark, folder, "user_features"), RUN_DATE, f"{root}/models", f"{root}/coefficients")
-    return result.coefficients
+    jobs.retrain(load(spark, folder, "user_features"), RUN_DATE, f"{root}/models", f"{root}/coefficients")
+    return read_partitioned(spark, f"{root}/coefficients", COEFFICIENT_SCHEMA)
 
 
 def score_day_job(spark: SparkSession, folder: str) -> DataFrame:
