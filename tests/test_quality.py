@@ -11,8 +11,9 @@ def test_latest_snapshot_laws(spark, odd):
     assert out.count() == pairs
     assert out.select("user_uuid", "ds").distinct().count() == pairs
     assert out.exceptAll(raw).count() == 0
-    latest = raw.groupBy("user_uuid", "ds").agg(F.max("load_ts").alias("m"))
-    joined = out.join(latest, ["user_uuid", "ds"], "left").where(~F.col("load_ts").eqNullSafe(F.col("m")))
+    latest = raw.groupBy("user_uuid", "ds").agg(F.max("load_ts").alias("m")).withColumnsRenamed({"user_uuid": "u", "ds": "d"})
+    on = out["user_uuid"].eqNullSafe(latest["u"]) & (out["ds"] == latest["d"])
+    joined = out.join(latest, on, "left").where(~F.col("load_ts").eqNullSafe(F.col("m")))
     assert joined.count() == 0
 
 
