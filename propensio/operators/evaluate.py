@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensio.operators.ordering import DEFAULT_ACCURACY, prefix_sums
+from propensio.operators.ordering import DEFAULT_ACCURACY, count_below, prefix_sums
 
 
 def curve_points(scored: DataFrame, score: str, label: str) -> DataFrame:
@@ -96,7 +96,7 @@ def area_under_roc_binned(scored: DataFrame, score: str, label: str, num_bins: i
     edges = points.agg(F.percentile_approx("_s", probs, DEFAULT_ACCURACY).alias("_edges"))
     # A single row of at most ``num_bins`` doubles.
     binned = points.crossJoin(F.broadcast(edges)).withColumn(
-        "_bin", F.size(F.filter("_edges", lambda e: e < F.col("_s")))
+        "_bin", count_below(F.col("_edges"), F.col("_s"), num_bins - 1)
     )
     bins = binned.groupBy("_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     w = Window.orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, Window.currentRow)

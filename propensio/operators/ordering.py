@@ -17,13 +17,35 @@ pre-aggregates map-side so that a value held by a third of all rows becomes a si
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 512
 DEFAULT_ACCURACY = 10000
+DEFAULT_VALUES_PER_RANGE = 200_000
+
+
+def count_below(edges: Column, key: Column, max_edges: int) -> Column:
+    """Number of elements of the ascending array ``edges`` strictly below ``key``, by binary search.
+
+    About log2(max_edges) steps per row instead of one comparison per edge.
+    """
+    steps = max(1, math.ceil(math.log2(max_edges + 1)))
+
+    def step(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        go_right = F.element_at(edges, mid + 1) < key
+        moved = F.when(go_right, F.struct((mid + 1).alias("lo"), hi.alias("hi"))).otherwise(
+            F.struct(lo.alias("lo"), mid.alias("hi"))
+        )
+        return F.when(lo < hi, moved).otherwise(acc)
+
+    start = F.struct(F.lit(0).alias("lo"), F.size(edges).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
 
 
 def prefix_sums(
@@ -34,27 +56,40 @@ def prefix_sums(
     descending: bool = False,
     ranges: int = DEFAULT_RANGES,
     accuracy: int = DEFAULT_ACCURACY,
+    values_per_range: int = DEFAULT_VALUES_PER_RANGE,
 ) -> DataFrame:
-    """Add ``before_<c>`` for each ``c`` in ``sum_cols``: the sum of ``c`` over values strictly earlier.
+    """Add ``before_<c>`` for each ``c`` in ``sum_cols``: the sum of ``c`` over values strictly earlier,
+    and ``total_<c>``: its sum over the whole group.
 
-    Earlier means smaller (or larger when ``descending``) within the same ``by`` group.
+    Earlier means smaller (or larger when ``descending``) within the same ``by`` group. A group is cut
+    into at most ``ranges`` pieces, and into fewer when it has fewer than ``values_per_range`` distinct
+    values per piece, so small groups are not split into many tiny windows.
     """
     by = list(by)
     key = -F.col(order_col) if descending else F.col(order_col)
     v = values.withColumn("_key", key.cast("double"))
 
     probs = [i / ranges for i in range(1, ranges)]
-    edges = v.groupBy(*by).agg(F.percentile_approx("_key", probs, accuracy).alias("_edges"))
+    edges = v.groupBy(*by).agg(
+        F.percentile_approx("_key", probs, accuracy).alias("_edges"), F.count(F.lit(1)).alias("_values")
+    )
+    # A group needs about one piece per ``values_per_range`` distinct values: keep every step-th edge.
+    pieces = F.least(F.lit(ranges), F.greatest(F.lit(1), F.ceil(F.col("_values") / F.lit(values_per_range))))
+    step = F.ceil(F.lit(ranges) / pieces).cast("int")
+    kept = F.filter("_edges", lambda e, i: (i + 1) % step == 0)
+    edges = edges.select(*by, kept.alias("_edges"))
     # One row of at most ``ranges`` doubles per group; with no group it is a single row.
     v = v.crossJoin(F.broadcast(edges)) if not by else v.join(edges, by)
-    v = v.withColumn("_range", F.size(F.filter("_edges", lambda e: e < F.col("_key")))).drop("_edges")
+    v = v.withColumn("_range", count_below(F.col("_edges"), F.col("_key"), ranges - 1)).drop("_edges")
 
     totals = v.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_rt_{c}") for c in sum_cols])
     w_off = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    w_all = Window.partitionBy(*by)
     totals = totals.select(
         *by,
         "_range",
         *[F.coalesce(F.sum(f"_rt_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+        *[F.sum(f"_rt_{c}").over(w_all).alias(f"total_{c}") for c in sum_cols],
     )
 
     w_in = Window.partitionBy(*by, "_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
@@ -64,5 +99,6 @@ def prefix_sums(
     out = v.select(
         *values.columns,
         *[(F.col(f"_off_{c}") + F.col(f"_in_{c}")).alias(f"before_{c}") for c in sum_cols],
+        *[F.col(f"total_{c}") for c in sum_cols],
     )
     return out

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensio.functions import bucket_by_cutpoints
-from propensio.operators.ordering import DEFAULT_RANGES, prefix_sums
+from propensio.operators.ordering import DEFAULT_RANGES, DEFAULT_VALUES_PER_RANGE, prefix_sums
 
 DEFAULT_PROBS: tuple[float, ...] = tuple(round(0.1 * i, 1) for i in range(1, 11))
 
@@ -20,6 +20,7 @@ def decile_thresholds(
     by: Sequence[str] = (),
     weight: str | None = None,
     ranges: int = DEFAULT_RANGES,
+    values_per_range: int = DEFAULT_VALUES_PER_RANGE,
 ) -> DataFrame:
     """Per group, ``_thresholds``: for k = 1..buckets-1 the smallest value whose decile is at least k.
 
@@ -31,23 +32,15 @@ def decile_thresholds(
     by = list(by)
     w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     values = df.groupBy(*by, col).agg(F.sum(w).alias("_rows"))
-    ranked = prefix_sums(values, col, ["_rows"], by=by, ranges=ranges)
-    totals = values.groupBy(*by).agg(F.sum("_rows").alias("_n"))
-    ranked = ranked.crossJoin(F.broadcast(totals)) if not by else ranked.join(totals, by)
+    ranked = prefix_sums(values, col, ["_rows"], by=by, ranges=ranges, values_per_range=values_per_range)
     top = buckets - 1
-    decile = F.when(F.col("_n") <= 1, F.lit(0).cast("bigint")).otherwise(
-        F.least(F.lit(top).cast("bigint"), F.expr(f"({buckets} * before__rows) div (_n - 1)"))
+    decile = F.when(F.col("total__rows") <= 1, F.lit(0).cast("bigint")).otherwise(
+        F.least(F.lit(top).cast("bigint"), F.expr(f"({buckets} * before__rows) div (total__rows - 1)"))
     )
-    firsts = ranked.groupBy(*by, decile.alias("_d")).agg(F.min(col).alias("_p"))
-    pairs = firsts.groupBy(*by).agg(F.collect_list(F.struct("_d", "_p")).alias("_pairs"))
+    # Deciles rise with the value, so the threshold of decile k is the smallest value whose decile is >= k.
+    firsts = [F.min(F.when(decile >= k, F.col(col).cast("double"))) for k in range(1, buckets)]
     inf = F.lit(float("inf"))
-    thresholds = F.transform(
-        F.sequence(F.lit(1), F.lit(top)),
-        lambda k: F.aggregate(
-            F.filter("_pairs", lambda x: x["_d"] >= k), inf, lambda acc, x: F.least(acc, x["_p"].cast("double"))
-        ),
-    )
-    return pairs.select(*by, thresholds.alias("_thresholds"))
+    return ranked.groupBy(*by).agg(F.array(*[F.coalesce(m, inf) for m in firsts]).alias("_thresholds"))
 
 
 def assign_deciles(
@@ -58,6 +51,7 @@ def assign_deciles(
     weight: str | None = None,
     out: str = "prob_decile",
     ranges: int = DEFAULT_RANGES,
+    values_per_range: int = DEFAULT_VALUES_PER_RANGE,
 ) -> DataFrame:
     """Add ``out``: the ascending percent-rank decile of ``col``, computed within each ``by`` group.
 
@@ -68,7 +62,7 @@ def assign_deciles(
     The input is read twice; persist it when it is expensive.
     """
     by = list(by)
-    th = decile_thresholds(df, col, buckets, by, weight, ranges)
+    th = decile_thresholds(df, col, buckets, by, weight, ranges, values_per_range)
     # One row of nine doubles per group; with no group it is a single row.
     joined = df.crossJoin(F.broadcast(th)) if not by else df.join(th, by, "left")
     decile = F.size(F.filter("_thresholds", lambda t: t <= F.col(col))).cast("bigint")

@@ -18,6 +18,7 @@ from propensio.operators import ranking
 from propensio.plans import sql_fragments as sq
 from propensio.plans.defaults import BRAND, MODEL_VERSION, RUN_DATE, load
 from propensio.plans.scoring import score_days, score_prepared
+from propensio.sources.tables import stabilize
 from propensio.spec import SCORE_COLUMNS
 
 SCORING_DAY = "DATE '2026-10-30'"
@@ -262,7 +263,7 @@ def assign_deciles_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Deciles for every snapshot day at once, each day ranked on its own."""
     model = _published(spark, folder)
     rows = prep.scoring_features_all_days(load(spark, folder, "user_features"))
-    scored = mdl.predict_fixed(rows, model, keep=["user_uuid", "ds"])
+    scored = stabilize(mdl.predict_fixed(rows, model, keep=["user_uuid", "ds"]))
     return ranking.assign_deciles(scored, by=["ds"]).select("user_uuid", "ds", "positive_probability", "prob_decile")
 
 

@@ -12,6 +12,7 @@ from propensio.operators.audience import expand_copies, with_audience_copies
 from propensio.operators.model import LinearModel, predict, predict_fixed
 from propensio.operators.prepare import DateLike, scoring_features, scoring_features_all_days
 from propensio.operators.ranking import assign_deciles
+from propensio.sources.tables import stabilize
 from propensio.spec import DEFAULT_SPEC, SCORE_COLUMNS, SEGMENT, FeatureSpec
 
 Scorer = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -64,8 +65,12 @@ def score_prepared(
     dedupe: bool = False,
     by_day: bool = False,
 ) -> DataFrame:
-    """Score prepared rows of audience users and rank them into deciles (per day with ``by_day``)."""
-    return rank_scored(scored_members(rows, audience, model, dedupe), by_day)
+    """Score prepared rows of audience users and rank them into deciles (per day with ``by_day``).
+
+    The narrow scored rows are materialised once, because ranking reads them several times: without
+    that, the scan, the audience join and the model would run again for every read.
+    """
+    return rank_scored(stabilize(scored_members(rows, audience, model, dedupe)), by_day)
 
 
 def score_day(

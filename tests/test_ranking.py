@@ -21,7 +21,7 @@ def brute_deciles(values, weights=None):
 def _deciles(spark, values, ranges=512, weights=None, by=None):
     rows = [(i, float(v), (weights[i] if weights else 1), (by[i] if by else 0)) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "i long, p double, w long, g long")
-    out = assign_deciles(df, "p", weight="w" if weights else None, by=["g"] if by else [], ranges=ranges)
+    out = assign_deciles(df, "p", weight="w" if weights else None, by=["g"] if by else [], ranges=ranges, values_per_range=3)
     return [r["prob_decile"] for r in sorted(out.collect(), key=lambda r: r["i"])]
 
 
