@@ -75,6 +75,9 @@ def write_partitions(
 
     Dynamic partition overwrite makes a rerun idempotent: the same day written twice leaves one copy.
     ``files`` repartitions by the partition columns first, bounding the number of files per partition.
+    Without it, a rebalance hint lets adaptive execution group rows of the same partition into few
+    tasks (and split a very large partition over several), so a multi-day write does not leave one
+    small file per task and day.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     if schema is not None:
@@ -83,6 +86,8 @@ def write_partitions(
         raise EmptyPartitionError(f"refusing to write an empty frame to {target}")
     if files:
         df = df.repartition(files, *cols)
+    else:
+        df = df.hint("rebalance", *cols)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
