@@ -125,7 +125,7 @@ def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Both holdout areas for the random forest next to those for the logistic regression."""
-    fit = fit_rows(spark, folder).persist()
+    fit = fit_rows(spark, folder)
     test = test_rows(spark, folder)
     out = None
     for name, model in (("logistic", mdl.fit_logistic(fit)), ("random_forest", mdl.fit_random_forest(fit))):
