@@ -212,7 +212,7 @@ def backfill_scores(
     end: prep.DateLike,
     target: str,
     ledger: str,
-    days_per_batch: int = 7,
+    days_per_batch: int = 14,
     max_batches: int | None = None,
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> BackfillResult:
