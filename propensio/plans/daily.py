@@ -19,10 +19,8 @@ from propensio.plans import sql_fragments as sq
 from propensio.plans.defaults import BRAND, MODEL_VERSION, RUN_DATE, load
 from propensio.plans.scoring import score_days, score_prepared
 from propensio.sources.tables import stabilize
-from propensio.spec import SCORE_COLUMNS
 
 SCORING_DAY = "DATE '2026-10-30'"
-SCORE_COLUMN_LIST = ", ".join(sq.q(c) for c in SCORE_COLUMNS)
 
 
 def _audience(spark: SparkSession, folder: str) -> DataFrame:

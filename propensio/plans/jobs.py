@@ -71,10 +71,13 @@ def retrain(
     random_sample: bool = True,
     split_keys: list[str] | None = None,
     seed: int = 2019,
+    baseline: str = "page_views_7d",
 ) -> RetrainResult:
     """Retrain for ``run_date``: training set, guard, fit, holdout metrics, new version, coefficient log.
 
     The split is 70/30 by row with ``seed`` (``split_keys`` splits by a hash of those keys instead).
+    Besides the model's two holdout areas, the ROC area of the single input ``baseline`` on the same
+    test rows is reported, so a model that does no better than one raw count is easy to spot.
     The split rows are materialised once, cutting lineage, because the guard, the fit and the
     evaluation all read them; they are a sample of the window, so this stays small.
     """
@@ -94,9 +97,14 @@ def retrain(
         fit = train.where("_finite").drop("split", "_finite")
         model = mdl.fit_logistic(fit, spec)
         test = split.where((F.col("split") == "test") & F.col("_finite"))
-        scored = mdl.predict(model, test, keep=[spec.label])
+        scored = mdl.predict(model, test, keep=[spec.label, baseline])
         m = ev.binary_metrics(scored, "positive_probability", spec.label).first()
-        metrics = {"area_under_roc": m["area_under_roc"], "area_under_pr": m["area_under_pr"]}
+        base = ev.binary_metrics(scored, baseline, spec.label).first()
+        metrics = {
+            "area_under_roc": m["area_under_roc"],
+            "area_under_pr": m["area_under_pr"],
+            "baseline_area_under_roc": base["area_under_roc"],
+        }
         counts = {
             "train_rows": int(guard["rows"]),
             "nonfinite_rows": int(guard["nonfinite_rows"]),

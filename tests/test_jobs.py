@@ -75,3 +75,12 @@ def test_model_store_versions_and_failed_retrain(spark, sf0001, scratch):
     assert [r["feats"] for r in retrained.coefficients.collect()] == [r["feats"] for r in coefs.collect()]
     version, loaded = store.load_model(spark, root, v1)
     assert version == v1 and loaded == model
+
+
+def test_retrain_beats_the_single_count_baseline(spark, sf001, scratch):
+    features = spark.read.parquet(f"{sf001}/user_features.parquet")
+    result = jobs.retrain(features, RUN, f"{scratch}/models", f"{scratch}/coefs", fraction=1.0)
+    m = result.metrics
+    assert m["area_under_roc"] >= m["baseline_area_under_roc"] - 0.01
+    assert m["area_under_roc"] > 0.68
+    assert result.coefficients.count() == 41
