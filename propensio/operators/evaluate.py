@@ -107,3 +107,12 @@ def area_under_roc_binned(scored: DataFrame, score: str, label: str, num_bins: i
     agg = cum.agg(F.sum(_roc_term()).alias("roc2"), F.first("P").alias("P"), F.first("N").alias("N"))
     p, n = F.col("P").cast("double"), F.col("N").cast("double")
     return agg.select(F.when((p > 0) & (n > 0), F.col("roc2") / (F.lit(2.0) * p * n)).alias("area_under_roc"))
+
+
+def compare_models(scored: dict[str, DataFrame], score: str, label: str) -> DataFrame:
+    """Both curve areas for each model's scored test rows, as ``(model, metric, value)`` rows."""
+    out = None
+    for name, rows in scored.items():
+        part = metrics_long(rows, score, label).select(F.lit(name).alias("model"), "metric", "value")
+        out = part if out is None else out.unionByName(part)
+    return out

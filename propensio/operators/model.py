@@ -162,6 +162,20 @@ def scaled_array(bounds_col: str = "_bounds", spec: FeatureSpec = DEFAULT_SPEC)
     return F.array(*scaled)
 
 
+def scale_min_max(train: DataFrame, df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, out: str = "scaled") -> DataFrame:
+    """Add ``out``: ``df``'s model inputs scaled by the minimum and maximum over ``train`` only.
+
+    The bounds are one aggregation over ``train`` (41 pairs), attached to ``df`` as a one-row
+    broadcast; new values outside the training range are not clipped, a constant input gives 0.5.
+    """
+    bounds = feature_min_max(train, spec)
+    packed = bounds.agg(
+        F.array_sort(F.collect_list(F.struct("feature_index", "train_min", "train_max"))).alias("_bounds")
+    )
+    # A single row holding one (index, min, max) struct per model input.
+    return df.crossJoin(F.broadcast(packed)).withColumn(out, scaled_array("_bounds", spec)).drop("_bounds")
+
+
 def logistic_regression(
     max_iter: int = 1000, reg: float = 0.001, l1_ratio: float = 0.7, tol: float = 1e-9, label: str = "next_7d_page_views"
 ) -> LogisticRegression:

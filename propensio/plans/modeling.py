@@ -76,14 +76,8 @@ FEATURE_MIN_MAX_SQL = f"WITH {_FINITE_FIT_CTE}\n" + "\nUNION ALL\n".join(
 def scale_min_max(spark: SparkSession, folder: str) -> DataFrame:
     """Both sides of the hashed split scaled by the fit rows' bounds, without clipping."""
     split = _split(spark, folder)
-    bounds = mdl.feature_min_max(split.where((F.col("split") == "train") & prep.all_inputs_finite()))
-    packed = bounds.agg(
-        F.array_sort(F.collect_list(F.struct("feature_index", "train_min", "train_max"))).alias("_bounds")
-    )
-    # A single row holding 41 (index, min, max) structs.
-    return split.crossJoin(F.broadcast(packed)).select(
-        "user_uuid", "ds", "split", mdl.scaled_array("_bounds").alias("scaled")
-    )
+    train = split.where((F.col("split") == "train") & prep.all_inputs_finite())
+    return mdl.scale_min_max(train, split).select("user_uuid", "ds", "split", "scaled")
 
 
 SCALE_MIN_MAX_SQL = f"""
@@ -127,9 +121,6 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Both holdout areas for the random forest next to those for the logistic regression."""
     fit = fit_rows(spark, folder)
     test = test_rows(spark, folder)
-    out = None
-    for name, model in (("logistic", mdl.fit_logistic(fit)), ("random_forest", mdl.fit_random_forest(fit))):
-        scored = mdl.predict(model, test, keep=[LABEL])
-        part = ev.metrics_long(scored, "positive_probability", LABEL).select(F.lit(name).alias("model"), "metric", "value")
-        out = part if out is None else out.unionByName(part)
-    return out
+    models = {"logistic": mdl.fit_logistic(fit), "random_forest": mdl.fit_random_forest(fit)}
+    scored = {name: mdl.predict(model, test, keep=[LABEL]) for name, model in models.items()}
+    return ev.compare_models(scored, "positive_probability", LABEL)

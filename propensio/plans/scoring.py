@@ -13,7 +13,7 @@ from propensio.operators.model import LinearModel, predict, predict_fixed
 from propensio.operators.prepare import DateLike, scoring_features, scoring_features_all_days
 from propensio.operators.ranking import assign_deciles
 from propensio.sources.tables import stabilize
-from propensio.spec import DEFAULT_SPEC, SCORE_COLUMNS, SEGMENT, FeatureSpec
+from propensio.spec import DEFAULT_SPEC, SCORE_SCHEMA, SEGMENT, FeatureSpec
 
 Scorer = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -49,13 +49,18 @@ def scored_members(
     return scorer(members, [*CARRIED, "copies"])
 
 
+def project_scores(df: DataFrame) -> DataFrame:
+    """The score table's nine columns, in order, with their declared types (``ds`` last, the partition)."""
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SCORE_SCHEMA.fields])
+
+
 def rank_scored(scored: DataFrame, by_day: bool = False) -> DataFrame:
     """Deciles over the scored rows, each weighed by its copies, then the copies written out in full.
 
     ``scored`` is read twice (thresholds, then rows); persist it when it is expensive to recompute.
     """
     ranked = assign_deciles(scored, "positive_probability", by=["ds"] if by_day else [], weight="copies")
-    return expand_copies(ranked).select(*SCORE_COLUMNS)
+    return project_scores(expand_copies(ranked))
 
 
 def score_prepared(

@@ -129,3 +129,12 @@ def stabilize(df: DataFrame) -> DataFrame:
             spark.sparkContext.setCheckpointDir(work_root(spark))
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def rebalance(df: DataFrame, partitions: int | None = None, cache: bool = False) -> DataFrame:
+    """Spread rows evenly over ``partitions`` (round robin), or let adaptive execution size them.
+
+    Values are unchanged. ``cache`` persists the result for several reads.
+    """
+    out = df.repartition(partitions) if partitions else df.hint("rebalance")
+    return out.persist() if cache else out

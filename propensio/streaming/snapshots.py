@@ -39,9 +39,15 @@ def snapshot_stream(
     )
 
 
+def batch_files(batch: DataFrame) -> list[str]:
+    """The source files a micro-batch was read from (at most the trigger's file limit)."""
+    return sorted(r[0] for r in batch.select(F.input_file_name()).distinct().collect() if r[0])
+
+
 def append_batch(batch: DataFrame, batch_id: int, table: str, declared: T.StructType | None = None) -> None:
-    """Check the batch's files, then write its rows as partitions (ds, load_batch=batch_id)."""
-    check_files(batch.sparkSession, batch.inputFiles(), declared or user_features_schema())
+    """Check each of the batch's files against the declared schema, then write its rows as
+    partitions (ds, load_batch=batch_id)."""
+    check_files(batch.sparkSession, batch_files(batch), declared or user_features_schema())
     rows = batch.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
     write_partitions(rows, table, ["ds", BATCH], reject_empty=False)
 
