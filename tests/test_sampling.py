@@ -17,7 +17,7 @@ def test_hashed_sample_is_repeatable_and_keeps_copies_together(spark, odd):
     window = training.training_window(spark, odd)
     a = training.sample_rows_hashed(spark, odd)
     b = training.sample_rows_hashed(spark, odd)
-    assert sorted(a.collect()) == sorted(b.collect())
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     kept = a.select("user_uuid", "ds").distinct()
     copies = window.join(kept, [window.user_uuid.eqNullSafe(kept.user_uuid), window.ds == kept.ds], "left_semi")
     assert copies.count() == a.count()
