@@ -53,7 +53,6 @@ def work_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="propensio-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
