@@ -1,4 +1,5 @@
-"""Model monitoring queries: realised engagement by decile, and how coefficients moved between versions."""
+"""Model monitoring queries: realised engagement by decile, how coefficients moved between versions,
+and how stable the scored population is from one day to the next."""
 
 from __future__ import annotations
 
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from propensio.operators import model as mdl
 from propensio.operators.audience import eligible_audience
+from propensio.operators.ranking import decile_thresholds
 from propensio.plans import sql_fragments as sq
 from propensio.plans.defaults import BRAND, MODEL_VERSION, load
 from propensio.plans.scoring import score_day
 
 # A scoring day whose following week lies inside the snapshot range, so its outcomes are complete.
 LIFT_RUN_DATE = dt.date(2026, 10, 25)
+# Two consecutive scoring days: the day before the latest one, and the latest one.
+STABILITY_RUN_DATES = (dt.date(2026, 10, 31), dt.date(2026, 11, 1))
+SHARE_FLOOR = 1e-6
 PREVIOUS_VERSION = "v20260912"
 
 
@@ -96,3 +101,86 @@ SELECT a.feature_index, a.feature, a.weight AS weight_before, b.weight AS weight
   sign(a.weight) * sign(b.weight) < 0 AS sign_flip
 FROM a FULL JOIN b ON a.feature_index = b.feature_index
 """
+
+
+def population_stability(reference: DataFrame, current: DataFrame, col: str = "positive_probability") -> DataFrame:
+    """Per decile of the reference rows: reference share, share of current rows under the same cut
+    points, and the decile's term of the population stability index.
+
+    The reference day's exact decile thresholds (nine numbers) are applied to the current day, so a
+    shift in the scored population shows as shares moving away from the reference shares. Shares are
+    floored at 1e-6 inside the logarithm; the index is the sum of the terms.
+    """
+    th = decile_thresholds(reference, col)
+    decile = F.size(F.filter("_thresholds", lambda t: t <= F.col(col))).cast("bigint")
+    # The thresholds are a single row of nine doubles.
+    ref = reference.crossJoin(F.broadcast(th)).select(decile.alias("prob_decile"), F.lit(1).alias("r"), F.lit(0).alias("c"))
+    cur = current.crossJoin(F.broadcast(th)).select(decile.alias("prob_decile"), F.lit(0).alias("r"), F.lit(1).alias("c"))
+    counts = ref.unionByName(cur).groupBy("prob_decile").agg(F.sum("r").alias("r"), F.sum("c").alias("c"))
+    everything = Window.partitionBy()
+    r_share = F.col("r") / F.sum("r").over(everything)
+    c_share = F.col("c") / F.sum("c").over(everything)
+    shares = counts.select("prob_decile", r_share.alias("reference_share"), c_share.alias("current_share"))
+    floor = F.lit(SHARE_FLOOR)
+    a, b = F.greatest(F.col("reference_share"), floor), F.greatest(F.col("current_share"), floor)
+    return shares.withColumn("psi_term", (b - a) * F.log(b / a))
+
+
+def score_population_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Stability of the scored population between the last two scoring days, with the published model."""
+    features = load(spark, folder, "user_features")
+    audience = eligible_audience(
+        load(spark, folder, "dim_user"), load(spark, folder, "dim_subscriber_history"),
+        load(spark, folder, "dim_rested_sub_history"), BRAND,
+    )
+    model = mdl.load_published_model(load(spark, folder, "model_params"), MODEL_VERSION)
+    before, after = (score_day(features, audience, model, run) for run in STABILITY_RUN_DATES)
+    return population_stability(before, after)
+
+
+def _scored_day_sql(day: str, name: str) -> str:
+    return f"""{name}_filled AS (SELECT {sq.filled_columns()} FROM user_features WHERE ds = DATE '{day}' AND sends_30d > 0),
+{name}_prepared AS (SELECT *, {sq.ratio_columns()} FROM {name}_filled),
+{name}_numbered AS (
+  SELECT p.*, row_number() OVER () AS rid, {sq.input_list("p.")} AS x
+  FROM {name}_prepared p JOIN audience a ON p.user_uuid = a.consumer_id
+),
+{name}_terms AS (
+  SELECT r.rid, any_value(pr.intercept) + sum(CASE WHEN pr.weight = 0 THEN 0.0
+      WHEN pr.train_max = pr.train_min THEN pr.weight * 0.5
+      ELSE pr.weight * ((r.x[pr.feature_index + 1] - pr.train_min) / (pr.train_max - pr.train_min)) END) AS m
+  FROM {name}_numbered r CROSS JOIN params pr GROUP BY r.rid
+),
+{name} AS (SELECT 1.0 / (1.0 + exp(-m)) AS p FROM {name}_terms)"""
+
+
+SCORE_POPULATION_STABILITY_SQL = f"""
+WITH {sq.audience_rows()},
+params AS (
+  SELECT DISTINCT feature_index, train_min, train_max, weight, intercept FROM model_params
+  WHERE model_version = '{MODEL_VERSION}'
+),
+{_scored_day_sql("2026-10-29", "ref")},
+{_scored_day_sql("2026-10-30", "cur")},
+ranked AS (SELECT p, {sq.decile_of("p")} AS d FROM ref),
+cuts AS (SELECT d, min(p) AS lo FROM ranked GROUP BY d),
+thresholds AS (
+  SELECT k.k, coalesce((SELECT min(lo) FROM cuts WHERE d >= k.k), 'Infinity'::DOUBLE) AS t
+  FROM range(1, 10) k(k)
+),
+ref_d AS (SELECT (SELECT count(*) FROM thresholds WHERE t <= p) AS d FROM ref),
+cur_d AS (SELECT (SELECT count(*) FROM thresholds WHERE t <= p) AS d FROM cur),
+counts AS (
+  SELECT d, sum(r) AS r, sum(c) AS c FROM (
+    SELECT d, 1 AS r, 0 AS c FROM ref_d UNION ALL SELECT d, 0, 1 FROM cur_d
+  ) GROUP BY d
+),
+shares AS (
+  SELECT CAST(d AS BIGINT) AS prob_decile, r / sum(r) OVER () AS reference_share, c / sum(c) OVER () AS current_share
+  FROM counts
+)
+SELECT prob_decile, reference_share, current_share,
+  (greatest(current_share, {SHARE_FLOOR}) - greatest(reference_share, {SHARE_FLOOR}))
+    * ln(greatest(current_share, {SHARE_FLOOR}) / greatest(reference_share, {SHARE_FLOOR})) AS psi_term
+FROM shares
+"""
