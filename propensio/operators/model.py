@@ -9,6 +9,7 @@ built-in column expressions with the parameters inlined as literals.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -204,10 +205,22 @@ def random_forest(trees: int = 100, max_depth: int = 9, seed: int = 2019, label:
     return RandomForestClassifier(featuresCol=SCALED, labelCol=label, numTrees=trees, maxDepth=max_depth, seed=seed)
 
 
-def fit_pipeline(train: DataFrame, classifier, spec: FeatureSpec = DEFAULT_SPEC) -> PipelineModel:
-    """Fit assembler, min-max scaler and classifier as one unit on the training rows."""
+def fit_pipeline(
+    train: DataFrame, classifier, spec: FeatureSpec = DEFAULT_SPEC, rows_per_partition: int | None = 1_000_000
+) -> PipelineModel:
+    """Fit assembler, min-max scaler and classifier as one unit on the training rows.
+
+    Iterative solvers make one or more distributed passes per iteration, and each pass pays a fixed
+    cost per task. With ``rows_per_partition`` the rows are first spread over about one partition per
+    that many rows (never more partitions than they have), so a small training set is not split into
+    many tiny tasks on every iteration while a large one keeps its parallelism.
+    """
     label = spec.label
     rows = train.withColumn(label, F.col(label).cast("double"))
+    if rows_per_partition:
+        target = max(1, math.ceil(rows.count() / rows_per_partition))
+        if target < rows.rdd.getNumPartitions():
+            rows = rows.repartition(target)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(spec.model_inputs), outputCol=FEATURES, handleInvalid="error"),
