@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensio.functions import positive_probability, sigmoid
+from propensio.sources.tables import stabilize
 from propensio.spec import COEFFICIENT_SCHEMA, DEFAULT_SPEC, MODEL_PARAMS_SCHEMA, FeatureSpec
 
 FEATURES = "features"
@@ -214,6 +215,7 @@ def fit_pipeline(
     cost per task. With ``rows_per_partition`` the rows are first spread over about one partition per
     that many rows (never more partitions than they have), so a small training set is not split into
     many tiny tasks on every iteration while a large one keeps its parallelism.
+    The prepared rows are materialised once before fitting (see ``stabilize``).
     """
     label = spec.label
     rows = train.withColumn(label, F.col(label).cast("double"))
@@ -221,6 +223,9 @@ def fit_pipeline(
         target = max(1, math.ceil(rows.count() / rows_per_partition))
         if target < rows.rdd.getNumPartitions():
             rows = rows.repartition(target)
+    # Every solver pass ships the rows' lineage with its tasks; materialising the rows once keeps that
+    # lineage short (and lets a lost executor's share be re-read instead of recomputed).
+    rows = stabilize(rows)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(spec.model_inputs), outputCol=FEATURES, handleInvalid="error"),
