@@ -61,7 +61,8 @@ def prefix_sums(
     """Add ``before_<c>`` for each ``c`` in ``sum_cols``: the sum of ``c`` over values strictly earlier,
     and ``total_<c>``: its sum over the whole group.
 
-    Earlier means smaller (or larger when ``descending``) within the same ``by`` group. A group is cut
+    Earlier means smaller (or larger when ``descending``) within the same ``by`` group. Groups must be
+    few (days, not users): per-group tables of at most ``ranges`` rows are broadcast. A group is cut
     into at most ``ranges`` pieces, and into fewer when it has fewer than ``values_per_range`` distinct
     values per piece, so small groups are not split into many tiny windows.
     """
@@ -78,8 +79,9 @@ def prefix_sums(
     step = F.ceil(F.lit(ranges) / pieces).cast("int")
     kept = F.filter("_edges", lambda e, i: (i + 1) % step == 0)
     edges = edges.select(*by, kept.alias("_edges"))
-    # One row of at most ``ranges`` doubles per group; with no group it is a single row.
-    v = v.crossJoin(F.broadcast(edges)) if not by else v.join(edges, by)
+    # One row of at most ``ranges`` doubles per group. Joined on a few group keys (days), a shuffle join
+    # would put each whole group in one task, so the small table is broadcast.
+    v = v.crossJoin(F.broadcast(edges)) if not by else v.join(F.broadcast(edges), by)
     v = v.withColumn("_range", count_below(F.col("_edges"), F.col("_key"), ranges - 1)).drop("_edges")
 
     totals = v.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_rt_{c}") for c in sum_cols])
@@ -94,8 +96,8 @@ def prefix_sums(
 
     w_in = Window.partitionBy(*by, "_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
     v = v.select("*", *[F.coalesce(F.sum(c).over(w_in), F.lit(0)).alias(f"_in_{c}") for c in sum_cols])
-    # At most ``ranges`` rows per group: with no group the size is bounded by ``ranges`` alone.
-    v = v.join(F.broadcast(totals) if not by else totals, [*by, "_range"])
+    # At most ``ranges`` rows per group.
+    v = v.join(F.broadcast(totals), [*by, "_range"])
     out = v.select(
         *values.columns,
         *[(F.col(f"_off_{c}") + F.col(f"_in_{c}")).alias(f"before_{c}") for c in sum_cols],

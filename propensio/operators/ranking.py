@@ -59,12 +59,14 @@ def assign_deciles(
     to one task: ranks are taken over distinct values in range pieces, reduced to nine thresholds per
     group, and the thresholds are attached to each row. ``weight`` names a column saying how many rows
     each input row stands for (audience copies), so duplicated users are ranked without being expanded.
-    The input is read twice; persist it when it is expensive.
+    Groups must be few (days): their thresholds are broadcast. The input is read twice; persist it
+    when it is expensive.
     """
     by = list(by)
     th = decile_thresholds(df, col, buckets, by, weight, ranges, values_per_range)
-    # One row of nine doubles per group; with no group it is a single row.
-    joined = df.crossJoin(F.broadcast(th)) if not by else df.join(th, by, "left")
+    # One row of nine doubles per group (per day). A shuffle join on so few keys would gather each
+    # group into one task, so the thresholds are broadcast.
+    joined = df.crossJoin(F.broadcast(th)) if not by else df.join(F.broadcast(th), by, "left")
     decile = F.size(F.filter("_thresholds", lambda t: t <= F.col(col))).cast("bigint")
     return joined.withColumn(out, decile).drop("_thresholds")
 

@@ -73,7 +73,8 @@ def write_partitions(
     """Replace only the partitions present in ``df`` at path ``target``; every other partition stays.
 
     Dynamic partition overwrite makes a rerun idempotent: the same day written twice leaves one copy.
-    ``files`` repartitions by the partition columns first, bounding the number of files per partition.
+    ``files`` spreads the rows round-robin over that many tasks first, so each partition value gets at
+    most ``files`` files (hashing on the partition columns instead would send a whole day to one task).
     Without it, a rebalance hint lets adaptive execution group rows of the same partition into few
     tasks (and split a very large partition over several), so a multi-day write does not leave one
     small file per task and day.
@@ -84,7 +85,7 @@ def write_partitions(
     if reject_empty and df.isEmpty():
         raise EmptyPartitionError(f"refusing to write an empty frame to {target}")
     if files:
-        df = df.repartition(files, *cols)
+        df = df.repartition(files)
     else:
         df = df.hint("rebalance", *cols)
     (
