@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensio.sources.snapshots import SnapshotSchemaError, ingest_snapshots, read_feature_table
-from propensio.streaming.snapshots import ingest_stream
+from propensio.streaming.snapshots import append_batch, ingest_stream
 
 
 def _day_files(spark, folder, landing, days):
@@ -50,3 +50,13 @@ def test_stream_stops_on_a_bad_file_naming_the_column(spark, sf0001, scratch):
     query = ingest_stream(spark, landing, f"{scratch}/table", f"{scratch}/checkpoint")
     with pytest.raises(Exception, match="next_7d_page_views"):
         query.awaitTermination()
+
+
+def test_replayed_batch_is_written_once(spark, sf0001, scratch):
+    rows, paths = _day_files(spark, sf0001, f"{scratch}/in", ["2026-10-01", "2026-10-02"])
+    batch = spark.read.schema(rows.schema).parquet(*paths)
+    append_batch(batch, 7, f"{scratch}/table")
+    append_batch(batch, 7, f"{scratch}/table")
+    append_batch(spark.read.schema(rows.schema).parquet(paths[0]), 8, f"{scratch}/table")
+    got = read_feature_table(spark, f"{scratch}/table")
+    assert got.count() == batch.count() + rows.where(F.col("ds") == "2026-10-01").count()
