@@ -28,3 +28,14 @@ def test_rested_and_exact_text(spark):
     subs = spark.createDataFrame([(k, "active", 99991231) for k in (1, 2, 3, 4)], SUBS)
     rested = spark.createDataFrame([(4, 1, OPEN), (1, 1, dt.date(2023, 12, 31)), (1, 0, OPEN)], RESTED)
     assert sorted(r[0] for r in aud.eligible_audience(users, subs, rested).collect()) == ["a"]
+
+
+def test_hot_user_holding_a_third_of_rows(spark):
+    # Scoring rows made up for the test: one user holds a third of them.
+    rows = [("hot", float(i)) for i in range(300)] + [(f"u{i}", float(i)) for i in range(600)]
+    df = spark.createDataFrame(rows, "user_uuid string, x double").repartition(8)
+    audience = spark.createDataFrame([("hot",), ("hot",)] + [(f"u{i}",) for i in range(0, 600, 2)], "consumer_id string")
+    out = aud.restrict_to_audience(df, audience)
+    assert out.where("user_uuid = 'hot'").count() == 600
+    assert out.where("user_uuid != 'hot'").count() == 300
+    assert aud.restrict_to_audience(df, audience, dedupe=True).count() == 600
