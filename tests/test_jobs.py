@@ -84,3 +84,16 @@ def test_retrain_beats_the_single_count_baseline(spark, sf001, scratch):
     assert m["area_under_roc"] >= m["baseline_area_under_roc"] - 0.01
     assert m["area_under_roc"] > 0.68
     assert result.coefficients.count() == 41
+
+
+def test_retrain_then_score_equals_scoring_with_the_new_version(spark, sf0001, scratch):
+    t, _, _ = _inputs(spark, sf0001)
+    dims = (t["dim_user"], t["dim_subscriber_history"], t["dim_rested_sub_history"])
+    retrained, scored = jobs.retrain_and_score(
+        t["user_features"], *dims, RUN, f"{scratch}/m", f"{scratch}/c", f"{scratch}/s", fraction=1.0
+    )
+    assert retrained is not None and scored.version == retrained.version
+    first = scored.scores.collect()
+    again = jobs.score_day_job(t["user_features"], *dims, f"{scratch}/m", RUN, f"{scratch}/s2")
+    assert again.version == retrained.version
+    assert sorted(first, key=str) == sorted(again.scores.collect(), key=str)
