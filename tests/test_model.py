@@ -59,3 +59,9 @@ def test_published_parameters_round_trip(spark, sf0001):
     assert linear.features == DEFAULT_SPEC.model_inputs
     back = mdl.load_published_model(linear.to_params(spark), "v20261010")
     assert back == linear
+
+
+def test_forest_holds_up_against_the_regression(spark, sf001):
+    rows = {(r["model"], r["metric"]): r["value"] for r in modeling.compare_models(spark, sf001).collect()}
+    assert len(rows) == 4 and all(0.0 <= v <= 1.0 for v in rows.values())
+    assert rows[("random_forest", "area_under_roc")] >= rows[("logistic", "area_under_roc")] - 0.05
