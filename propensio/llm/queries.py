@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensio.llm import bpe, decontaminate, line_runs, merkle, shards, simhash, token_store, toxicity, warc
+from propensio.llm import bpe, byte_spans, decontaminate, line_runs, merkle, shards, simhash, token_store, toxicity, warc
 from propensio.sources.tables import fresh_location, read_tables
 
 
@@ -76,3 +76,8 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, from a network fitted on the labels that are not held out."""
     return toxicity.score(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def repeated_byte_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere too."""
+    return byte_spans.remove_repeated_bytes(_table(spark, folder, "documents")).drop("kept")
