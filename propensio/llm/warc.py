@@ -20,6 +20,8 @@ from propensio.llm.storage import read_bytes, write_bytes
 BETWEEN = gzip.compress(b"", mtime=0)
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
+#: Compressed bytes read at a time.
+PIECE = 1 << 13
 #: Records passed on at a time by a reader.
 BATCH = 500
 
@@ -72,18 +74,22 @@ def _parse(data: bytes, at: int) -> tuple[Record, int]:
 
 def _member(data: bytes, at: int) -> tuple[list[Record], int]:
     """The records of the compressed member at ``at`` and where it ends."""
-    stream = zlib.decompressobj(wbits=31)
-    try:
-        plain = stream.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise ValueError(f"damaged member: {error}") from error
-    if not stream.eof:
-        raise ValueError("member is cut off")
-    records, place = [], 0
+    stream, parts, end = zlib.decompressobj(wbits=31), [], at
+    # what a stream hasn't used is copied, so it gets no more than a piece of the file at a time
+    while not stream.eof:
+        if end >= len(data):
+            raise ValueError("member is cut off")
+        try:
+            parts.append(stream.decompress(data[end : end + PIECE]))
+        except zlib.error as error:
+            raise ValueError(f"damaged member: {error}") from error
+        end += PIECE
+    end = min(end, len(data)) - len(stream.unused_data)
+    plain, records, place = b"".join(parts), [], 0
     while place < len(plain):
         found, place = _parse(plain, place)
         records.append(found)
-    return records, len(data) - len(stream.unused_data)
+    return records, end
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
