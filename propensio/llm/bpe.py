@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -61,7 +62,7 @@ class MergeAutomaton:
                 self.parts[whole] = left, right, time
                 self.tokens[a + b] = whole
         self.longest = max(map(len, self.tokens), default=0)
-        self.arcs = Remembered(lambda pair: self._follows(*pair))
+        self.arcs = Remembered(lambda pair: self._follows(pair >> 32, pair & 0xFFFFFFFF))
 
     def _follows(self, state: int, token: int) -> bool:
         """Whether the state that token ``state`` leads to has an arc labelled ``token``."""
@@ -83,24 +84,30 @@ class MergeAutomaton:
 
     def encode(self, word: str) -> list[int]:
         """Token ids of a word of known symbols."""
-        whole = self.tokens.get(word + self.end)
-        if whole is not None:
-            return [whole]
-        n, tokens, arcs = len(word), self.tokens, self.arcs
-        last, back = [-1] * (n + 1), [0] * (n + 1)
-        for i in range(1, n + 1):
-            for j in range(max(0, i - self.longest), i):
-                token = tokens.get(word[j:i] if i < n else word[j:] + self.end)
-                if token is not None and (not j or arcs[last[j], token]):
-                    last[i], back[i] = token, j
+        n, tokens, arcs, longest = len(word), self.tokens, self.arcs, self.longest
+        path: list[int] = []
+        taken: list[tuple[int, int]] = []
+        at, last, size = 0, -1, min(n, longest)
+        # the longest arc first; as one path alone spells each prefix, no place is reached twice
+        while True:
+            while size:
+                stop = at + size
+                token = tokens.get(word[at:stop] if stop < n else word[at:] + self.end)
+                if token is not None and (last < 0 or arcs[last << 32 | token]):
                     break
+                size -= 1
+            if size:
+                path.append(token)
+                if stop == n:
+                    return path
+                taken.append((at, size))
+                at, last, size = stop, token, min(n - stop, longest)
+            elif taken:
+                at, size = taken.pop()
+                path.pop()
+                last, size = path[-1] if path else -1, size - 1
             else:
-                raise ValueError(f"no token ends at symbol {i} of {word[:50]!r}")
-        out = []
-        while n:
-            out.append(last[n])
-            n = back[n]
-        return out[::-1]
+                raise ValueError(f"no path spells {word[:50]!r}")
 
 
 class WordTokenizer:
@@ -123,8 +130,11 @@ class WordTokenizer:
         self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
 
     def _piece(self, piece: str) -> bytes:
-        spelled = ("".join(map(self.letters.__getitem__, w.encode())) for w in self.words.findall(piece))
-        return np.array([t for w in spelled for t in self.automaton.encode(w)], np.int32).tobytes()
+        # letters stand for themselves
+        if piece.isascii() and piece.isalpha():
+            return array("i", self.automaton.encode(piece)).tobytes()
+        spelled = (w if w.isascii() and w.isprintable() else "".join(map(self.letters.__getitem__, w.encode())) for w in self.words.findall(piece))
+        return array("i", [t for w in spelled for t in self.automaton.encode(w)]).tobytes()
 
     def _plain(self, text: str) -> bytes:
         if not text.isascii():
@@ -181,7 +191,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer(definition.value)
         for batch in batches:
-            texts = pa.array([own.decode(ids.values.to_pylist()) for ids in batch["ids"]], pa.string())
+            texts = pa.array([own.decode(ids.values.to_numpy().tolist()) for ids in batch["ids"]], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()

@@ -20,14 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from propensio.llm.bpe import Remembered, byte_letters
+from propensio.llm.bpe import byte_letters
 from propensio.llm.storage import read_bytes, stored, write_bytes
 
 #: The dictionary is trained on this many documents, chosen by a hash of their ids, and the first ids of each.
@@ -48,18 +47,10 @@ class Encoder:
         ranks = {t: i for t, i in ranks.items() if i not in self.special.values()}
         self.whole = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
         self.width = 2 if max([*ranks.values(), *self.special.values()]) < 1 << 16 else 4
-        self.spaced = Remembered(lambda piece: self._ids(" " + piece))
-        self.alone = regex.compile(r"^\s|\s\s|\s$|<\|")
-
-    def _ids(self, text: str) -> bytes:
-        return self.whole.encode_to_numpy(text, allowed_special="all").astype(f"<u{self.width}").tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Little-endian ids; words after a single space are encoded once and remembered."""
-        if self.alone.search(text):
-            return self._ids(text)
-        first, *rest = text.split(" ")
-        return self._ids(first) + b"".join(map(self.spaced.__getitem__, rest))
+        """Little-endian ids."""
+        return self.whole.encode_to_numpy(text, allowed_special="all").astype(f"<u{self.width}").tobytes()
 
 
 @functools.lru_cache(1)
@@ -118,8 +109,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
     own, end = encoder(definition.value), np.array([end_id])
     end = end.astype(f"<u{own.width}").tobytes()
     kind = docs.schema["doc_id"].dataType.simpleString()
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     start = F.substring("text", 1, 8 * SAMPLE_IDS).alias("text")
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").select(start).limit(SAMPLE_DOCUMENTS).collect()
+    sample = docs.select("doc_id", start).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text").collect()
     dictionary = train_dictionary([own.encode(r.text or "")[: SAMPLE_IDS * own.width] + end for r in sample])
     shared, name, width = spark.sparkContext.broadcast(dictionary), hashlib.sha256(dictionary).hexdigest(), own.width
 
