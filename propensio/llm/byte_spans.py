@@ -86,10 +86,10 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                if len(text or b"") >= length:
-                    first, n, anchor, content = stretches(text, length)
-                    yield pd.DataFrame({"doc_id": doc_id, "first": first, "n": n, "anchor": anchor.view(np.int64), "content": content.view(np.int64)})
+            found = [stretches(t or b"", length) for t in batch["text"]]
+            first, n, anchor, content = (np.concatenate([x[i].view(np.int64) for x in found]) for i in range(4))
+            ids = batch["doc_id"].repeat([len(x[0]) for x in found]).to_numpy()
+            yield pd.DataFrame({"doc_id": ids, "first": first, "n": n, "anchor": anchor, "content": content})
 
     every = stored(texts.mapInPandas(cut, f"doc_id {kind}, first long, n long, anchor long, content long"), "stretches")
     common = every.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
