@@ -71,19 +71,21 @@ def audience_duplicates(audience: DataFrame) -> DataFrame:
 def restrict_to_audience(df: DataFrame, audience: DataFrame, dedupe: bool = False) -> DataFrame:
     """Keep rows whose ``user_uuid`` is in the audience.
 
-    Without ``dedupe`` a user listed k times yields k copies of each row, as the daily job does. The
-    audience is first reduced to one row per user with its copy count, so the join's right side is
-    unique per key; the copies are re-expanded after the join by a narrow ``explode``.
+    Without ``dedupe`` a user listed k times yields k copies of each row, as the daily job does.
     """
     if dedupe:
         return df.join(audience, df["user_uuid"] == audience["consumer_id"], "left_semi")
-    return expand_copies(with_audience_copies(df, audience))
+    return with_audience_copies(df, audience).drop("copies")
 
 
 def with_audience_copies(df: DataFrame, audience: DataFrame) -> DataFrame:
-    """Rows of ``df`` in the audience, once each, with a ``copies`` column: the user's audience rows."""
-    counts = audience_copies(audience)
-    return df.join(counts, df["user_uuid"] == counts["consumer_id"], "inner").drop("consumer_id")
+    """Rows of ``df`` in the audience, once for each of the user's audience rows, each with 1 in ``copies``.
+
+    Both sides go into the join as they are: an aggregate between shuffle and join would keep adaptive
+    execution from splitting a hot user over several tasks.
+    """
+    joined = df.join(audience, df["user_uuid"] == audience["consumer_id"], "inner").drop("consumer_id")
+    return joined.withColumn("copies", F.lit(1).cast("bigint"))
 
 
 def expand_copies(df: DataFrame, col: str = "copies") -> DataFrame:

@@ -88,12 +88,13 @@ def metrics_long(scored: DataFrame, score: str, label: str) -> DataFrame:
 def area_under_roc_binned(scored: DataFrame, score: str, label: str, num_bins: int = 1000) -> DataFrame:
     """Area under a ROC curve reduced to at most ``num_bins`` points.
 
-    Consecutive distinct thresholds are grouped at approximate quantiles of the distinct scores; the
-    reduced curve has a bounded number of rows, so its running totals are one small window.
+    Thresholds are grouped at approximate quantiles of the scored rows, so no group but that of a single
+    score holds many rows, however the scores are spread. The reduced curve has a bounded number of rows,
+    so its running totals are one small window.
     """
     points = curve_points(scored, score, label)
     probs = [i / num_bins for i in range(1, num_bins)]
-    edges = points.agg(F.percentile_approx("_s", probs, DEFAULT_ACCURACY).alias("_edges"))
+    edges = scored.agg(F.percentile_approx(F.col(score).cast("double"), probs, DEFAULT_ACCURACY).alias("_edges"))
     # A single row of at most ``num_bins`` doubles.
     binned = points.crossJoin(F.broadcast(edges)).withColumn(
         "_bin", count_below(F.col("_edges"), F.col("_s"), num_bins - 1)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -247,8 +247,14 @@ def fit_random_forest(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, **kwar
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """Apply a fitted pipeline; add ``positive_probability`` and ``prediction`` and drop the vectors."""
+    """Apply a fitted pipeline; add ``positive_probability`` and ``prediction`` and drop the vectors.
+
+    Logistic models score through their closed form, which skips inputs of zero weight: multiplied out, an
+    infinite value of such an input would make the probability NaN.
+    """
     cols = list(keep) if keep is not None else df.columns
+    if isinstance(model.stages[-1], LogisticRegressionModel):
+        return predict_fixed(df, linear_model_from_pipeline(model), cols).drop("raw_margin")
     out = model.transform(df)
     return out.select(
         *[F.col(f"`{c}`") for c in cols],

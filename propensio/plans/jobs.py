@@ -52,6 +52,7 @@ class ScoreResult:
     day: dt.date
     rows: int
     scores: DataFrame
+    retrain_error: Exception | None = None
 
 
 @dataclass
@@ -111,12 +112,14 @@ def retrain(
             "fit_rows": int(guard["fit_rows"]),
             "test_rows": int(test.count()),
         }
-        version = store.save_model(spark, model, model_root, run)
+        saved = store.save_files(spark, model, model_root, run)
         coefs = mdl.coefficient_table(mdl.linear_model_from_pipeline(model), spark, run)
         write_coefficients(coefs, coefficient_target)
+        # last, so that a run that fails before leaves the previous version current
+        store.register(spark, model_root, saved)
     finally:
         split.unpersist()
-    return RetrainResult(version, metrics, counts, coefs)
+    return RetrainResult(saved.version, metrics, counts, coefs)
 
 
 def score_and_write(
@@ -181,15 +184,19 @@ def retrain_and_score(
     fraction: float = 0.01,
     brand: str = "test",
 ) -> tuple[RetrainResult | None, ScoreResult]:
-    """Retrain for ``run_date``, then score with the version that is current afterwards.
+    """Retrain for ``run_date``, then score with the new version.
 
-    A retrain stopped by the training guard leaves the previous version current, and scoring uses it.
+    After a failed retrain, whatever the cause, scoring uses the newest complete version, and
+    ``retrain_error`` of the second result holds the error for the caller to report.
     """
+    error = None
     try:
         retrained = retrain(features, run_date, model_root, coefficient_target, fraction)
-    except TrainingGuardError:
-        retrained = None
-    scored = score_day_job(features, users, subscriptions, rested, model_root, run_date, score_target, brand)
+    except Exception as failure:
+        retrained, error = None, failure
+    version = retrained.version if retrained else None
+    scored = score_day_job(features, users, subscriptions, rested, model_root, run_date, score_target, brand, version)
+    scored.retrain_error = error
     return retrained, scored
 
 
@@ -199,13 +206,17 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("recorded_at", T.TimestampType()),
+        T.StructField("model", T.StringType()),
     ]
 )
 
 
-def _ledger_days(spark, ledger: str) -> set[dt.date]:
+def _ledger_days(spark, ledger: str, model: str) -> set[dt.date]:
+    """Days whose scores are of ``model``: it made the latest entry."""
     try:
-        return {r["ds"] for r in spark.read.schema(LEDGER_SCHEMA).parquet(ledger).select("ds").collect()}
+        entries = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+        latest = entries.groupBy("ds").agg(F.max_by("model", "recorded_at").alias("model"))
+        return {r["ds"] for r in latest.where(F.col("model") == model).collect()}
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
@@ -221,7 +232,6 @@ def backfill_scores(
     target: str,
     ledger: str,
     days_per_batch: int = 14,
-    max_batches: int | None = None,
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> BackfillResult:
     """Score every day from ``start`` to ``end`` with one model, each day ranked on its own.
@@ -229,17 +239,16 @@ def backfill_scores(
     Days are scored in batches of ``days_per_batch`` in one job each (per-day deciles), written with
     dynamic partition overwrite, then recorded in the ``ledger`` table. A rerun skips recorded days and
     redoes a day that was written but not recorded, so a stopped run resumes to the same table. Days
-    without rows are recorded as empty and not written. ``max_batches`` bounds the work of one call.
+    without rows are recorded as empty and not written. The ledger names the model, so another model scores all days anew.
     """
     spark = features.sparkSession
     lo, hi = prep.as_date(start), prep.as_date(end)
     days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    done = _ledger_days(spark, ledger)
+    name = (model.version or str(hash(model))) if isinstance(model, mdl.LinearModel) else model.uid
+    done = _ledger_days(spark, ledger, name)
     result = BackfillResult(skipped=[d for d in days if d in done])
     todo = [d for d in days if d not in done]
     batches = [todo[i : i + days_per_batch] for i in range(0, len(todo), days_per_batch)]
-    if max_batches is not None:
-        batches = batches[:max_batches]
     for batch in batches:
         rows = prep.scoring_features_all_days(features.where(F.col("ds").isin(*batch)), spec)
         scored = stabilize(scored_members(rows, audience, model))
@@ -250,7 +259,7 @@ def backfill_scores(
         finally:
             scored.unpersist()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entries = [(d, "written" if d in per_day else "empty", per_day.get(d, 0), now) for d in batch]
+        entries = [(d, "written" if d in per_day else "empty", per_day.get(d, 0), now, name) for d in batch]
         spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger)
         result.written += [d for d in batch if d in per_day]
         result.empty += [d for d in batch if d not in per_day]

@@ -75,11 +75,11 @@ FROM per
 def coefficient_changes(params: DataFrame, before: str, after: str) -> DataFrame:
     """Per model input, the weights of two versions side by side, their change and any sign flip."""
     a = mdl.coefficient_rows(params, before).select("feature_index", "feats", F.col("coef").alias("weight_before"))
-    b = mdl.coefficient_rows(params, after).select("feature_index", F.col("coef").alias("weight_after"))
+    b = mdl.coefficient_rows(params, after).select("feature_index", F.col("feats").alias("feats_after"), F.col("coef").alias("weight_after"))
     change = F.col("weight_after") - F.col("weight_before")
     return a.join(b, "feature_index", "full").select(
         "feature_index",
-        F.col("feats").alias("feature"),
+        F.coalesce("feats", "feats_after").alias("feature"),
         "weight_before",
         "weight_after",
         change.alias("change"),

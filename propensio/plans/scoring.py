@@ -34,11 +34,9 @@ def scored_members(
     model: LinearModel | PipelineModel,
     dedupe: bool = False,
 ) -> DataFrame:
-    """Prepared rows of audience users, each stored row scored once, with ``copies``.
+    """Prepared rows of audience users with their scores; ``copies`` says how many rows each stands for.
 
-    Without ``dedupe`` a user listed k times in the audience stands for k rows (``copies = k``); with it,
-    ``copies = 1``. The audience side is reduced to one row per user before the join, so the join never
-    multiplies rows and a hot user is split across tasks by adaptive skew handling.
+    Without ``dedupe`` a user listed k times in the audience gives k rows, with it one.
     """
     scorer = scorer_for(model)
     if dedupe:

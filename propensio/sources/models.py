@@ -13,6 +13,7 @@ version stays loadable. Reruns on the same day get a sequence suffix instead of
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -52,6 +53,15 @@ def list_versions(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], REGISTRY_SCHEMA)
 
 
+class SavedModel(NamedTuple):
+    """A version whose files are written."""
+
+    version: str
+    trained_on: dt.date
+    path: str
+    kind: str
+
+
 def _next_version(spark: SparkSession, root: str, run_date: dt.date) -> str:
     base = f"v{run_date:%Y%m%d}"
     taken = {r["model_version"] for r in list_versions(spark, root).select("model_version").collect()}
@@ -64,7 +74,14 @@ def _next_version(spark: SparkSession, root: str, run_date: dt.date) -> str:
 
 
 def save_model(spark: SparkSession, model: Model, root: str, run_date: dt.date) -> str:
-    """Save ``model`` as a new version named by ``run_date``; register it only after the save succeeded.
+    """Save ``model`` as a new version named by ``run_date``, register it, and return the version."""
+    saved = save_files(spark, model, root, run_date)
+    register(spark, root, saved)
+    return saved.version
+
+
+def save_files(spark: SparkSession, model: Model, root: str, run_date: dt.date) -> SavedModel:
+    """Save ``model`` under the next version named by ``run_date``; it isn't current until ``register``.
 
     A fitted ``PipelineModel`` is saved with Spark ML's writer; a ``LinearModel`` (for example published
     parameters brought into the store) is saved as its 41-row parameter table.
@@ -78,9 +95,13 @@ def save_model(spark: SparkSession, model: Model, root: str, run_date: dt.date)
     else:
         model.write().overwrite().save(path)
         kind = PIPELINE
-    row = [(version, run_date, path, kind, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    return SavedModel(version, run_date, path, kind)
+
+
+def register(spark: SparkSession, root: str, saved: SavedModel) -> None:
+    """Mark a saved version complete: from here on it can be current."""
+    row = [(*saved, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
     spark.createDataFrame(row, REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(_registry_path(root))
-    return version
 
 
 def current_version(spark: SparkSession, root: str) -> tuple[str, str, str] | None:

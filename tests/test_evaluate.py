@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from propensio.operators.evaluate import area_under_roc_binned, binary_metrics
 
@@ -71,3 +72,12 @@ def test_binned_within_tolerance(spark):
     exact = binary_metrics(df, "s", "y").first()["area_under_roc"]
     binned = area_under_roc_binned(df, "s", "y", num_bins=100).first()["area_under_roc"]
     assert abs(binned - exact) <= min(0.005, 0.01 * exact)
+
+
+def test_binned_area_on_heavy_tailed_scores(spark):
+    rows = spark.range(300_000).select(
+        F.floor(F.pow(F.rand(3), -1.5) * 3).cast("double").alias("s"), F.rand(4).alias("u")
+    ).select("s", (F.col("u") < F.least(F.lit(0.9), F.log1p("s") / 12)).cast("int").alias("y"))
+    rows = rows.persist()
+    exact = binary_metrics(rows, "s", "y").first()["area_under_roc"]
+    assert abs(area_under_roc_binned(rows, "s", "y").first()[0] - exact) < 0.002

@@ -60,3 +60,11 @@ def test_replayed_batch_is_written_once(spark, sf0001, scratch):
     append_batch(spark.read.schema(rows.schema).parquet(paths[0]), 8, f"{scratch}/table")
     got = read_feature_table(spark, f"{scratch}/table")
     assert got.count() == batch.count() + rows.where(F.col("ds") == "2026-10-01").count()
+
+
+def test_one_bad_file_in_a_folder_fails_the_load(spark, sf0001, scratch):
+    good = spark.read.parquet(f"{sf0001}/user_features.parquet").limit(50)
+    good.coalesce(1).write.parquet(f"{scratch}/in")
+    good.drop("page_views_7d").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    with pytest.raises(SnapshotSchemaError, match="page_views_7d"):
+        ingest_snapshots(spark, [f"{scratch}/in"], f"{scratch}/out")

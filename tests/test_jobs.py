@@ -43,7 +43,7 @@ def test_empty_day_is_rejected_and_nothing_written(spark, sf0001, scratch):
 def test_backfill_resumes_to_the_same_table(spark, sf0001, scratch):
     t, audience, model = _inputs(spark, sf0001)
     args = (t["user_features"], audience, model, dt.date(2026, 10, 20), dt.date(2026, 11, 2), f"{scratch}/s", f"{scratch}/l")
-    first = jobs.backfill_scores(*args, days_per_batch=4, max_batches=1)
+    first = jobs.backfill_scores(*args[:4], dt.date(2026, 10, 23), *args[5:], days_per_batch=4)
     assert len(first.written) + len(first.empty) == 4
     rest = jobs.backfill_scores(*args, days_per_batch=4)
     assert sorted(rest.skipped) == sorted(first.written + first.empty)
@@ -97,3 +97,23 @@ def test_retrain_then_score_equals_scoring_with_the_new_version(spark, sf0001, s
     again = jobs.score_day_job(t["user_features"], *dims, f"{scratch}/m", RUN, f"{scratch}/s2")
     assert again.version == retrained.version
     assert sorted(first, key=str) == sorted(again.scores.collect(), key=str)
+
+
+def test_failed_coefficient_write_leaves_the_previous_version_current(spark, sf0001, scratch, monkeypatch):
+    t, _, model = _inputs(spark, sf0001)
+    root, fit = f"{scratch}/models", jobs.mdl.fit_logistic
+    monkeypatch.setattr(jobs.mdl, "fit_logistic", lambda rows, spec: fit(rows, spec, max_iter=3))
+    before = store.save_model(spark, model, root, dt.date(2026, 12, 1))
+
+    def refuse(*_):
+        raise OSError("no space")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "write_coefficients", refuse)
+        features = t["user_features"]
+        dims = [t[n] for n in ("dim_user", "dim_subscriber_history", "dim_rested_sub_history")]
+        retrained, scored = jobs.retrain_and_score(features, *dims, RUN, root, f"{scratch}/c", f"{scratch}/s", fraction=1.0)
+    assert retrained is None and isinstance(scored.retrain_error, OSError)
+    assert scored.version == before == store.current_version(spark, root)[0]
+    retrained, scored = jobs.retrain_and_score(features, *dims, RUN, root, f"{scratch}/c", f"{scratch}/s", fraction=1.0)
+    assert scored.version == retrained.version != before and scored.retrain_error is None
