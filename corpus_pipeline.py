@@ -19,7 +19,7 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without later copies of runs of three or more lines; whole copies go."""
+    """Documents without later copies of runs of three lines or fifty words; whole copies go."""
     return line_runs.keep_first_runs(docs)
 
 

@@ -4,7 +4,8 @@ Every line position starts a suffix of its document. Prefix doubling names the s
 lines: the name at twice the depth is made from two names of the depth before, so no text is compared after the
 first round. Suffixes that share a name at depth ``min_lines`` form an interval whose longest common prefix has
 at least that many lines. A longer repeated run is a chain of such intervals, one line apart, so the doubling can
-stop there: deeper names would not change which lines are repeated.
+stop there: deeper names would not change which lines are repeated. Shallower intervals count where their lines
+hold ``min_words`` words, as a long passage often is a single line.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from propensio.llm.storage import stored
 
 
-def suffix_names(lines: Column, depth: int) -> Column:
-    """Name of each run of ``depth`` lines, by its place in the array ``lines``."""
-    names, known = F.transform(lines, lambda line: F.xxhash64(line)), 1
+def suffix_names(hashes: Column, depth: int) -> Column:
+    """Name of each run of ``depth`` lines, by its place in the array ``hashes`` of single lines' names."""
+    names, known = hashes, 1
     while known < depth:
         step = min(known, depth - known)
         size = F.greatest(F.size(names) - step, F.lit(0))
@@ -26,24 +27,41 @@ def suffix_names(lines: Column, depth: int) -> Column:
     return names
 
 
-def later_copies(docs: DataFrame, min_lines: int) -> DataFrame:
-    """(doc_id, starts): where runs of ``min_lines`` lines start that also start earlier.
+def _suffixes(depth: int, min_lines: int, min_words: int) -> Column:
+    """(start, n, name) of the runs of ``depth`` lines that are long enough to go."""
+    runs = F.transform(
+        suffix_names(F.col("hashes"), depth),
+        lambda name, i: F.struct(i.alias("start"), F.lit(depth).alias("n"), name.alias("name")),
+    )
+    if depth == min_lines:
+        return runs
+    return F.filter(runs, lambda r: sum(F.get("words", r["start"] + i) for i in range(depth)) >= min_words)
+
+
+def later_copies(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """(doc_id, runs): start and number of lines of long enough runs that also start earlier.
 
     Earlier means in a document with a smaller doc_id, or further up in the same one.
     """
-    names = suffix_names(F.split(F.col("text"), "\n", -1), min_lines)
-    suffixes = stored(docs.select("doc_id", F.posexplode(names).alias("start", "name")), "suffixes")
+    lines = docs.select("doc_id", F.split(F.col("text"), "\n", -1).alias("lines"))
+    named = lines.select(
+        "doc_id",
+        F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+        F.transform("lines", lambda line: F.regexp_count(line, F.lit(r"\S+"))).alias("words"),
+    )
+    every = F.concat(*[_suffixes(depth, min_lines, min_words) for depth in range(1, min_lines + 1)])
+    suffixes = stored(named.select("doc_id", F.inline(every)), "suffixes")
     place = F.struct("doc_id", "start")
-    intervals = suffixes.groupBy("name").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    later = suffixes.join(intervals, "name").where(place > F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    intervals = suffixes.groupBy("n", "name").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
+    later = suffixes.join(intervals, ["n", "name"]).where(place > F.col("first"))
+    return later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
 
 
-def _without_copies(docs: DataFrame, min_lines: int) -> DataFrame:
+def _without_copies(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """(row, lines, removed, text): each whole row, its lines, the numbers of those that go, and what is left."""
-    own = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(later_copies(docs, min_lines), "doc_id", "left")
+    own = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(later_copies(docs, min_lines, min_words), "doc_id", "left")
     lines = F.coalesce(F.split(F.col("row.text"), "\n", -1), F.array().cast("array<string>"))
-    covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + min_lines - 1)))
+    covered = F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["start"] + r["n"] - 1)))
     removed = F.array_distinct(F.coalesce(covered, F.array().cast("array<int>")))
     own = own.select("row", lines.alias("lines"), removed.alias("removed"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
@@ -51,16 +69,16 @@ def _without_copies(docs: DataFrame, min_lines: int) -> DataFrame:
     return own.withColumn("text", F.when(F.size("removed") > 0, text).otherwise(F.col("row.text")))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """(doc_id, text, n_lines, n_removed, n_runs) of every document, without later copies of repeated runs.
 
-    Lines end at line feeds. A line goes if it lies in a run of at least ``min_lines`` lines that starts at an
-    earlier place too, in another document or the same; so of any repeated run the first copy stays, and of lines
-    that repeat one another only the first ones. ``n_runs`` counts the maximal runs removed. A document that is a
-    copy from end to end keeps the empty text. Null texts stay null and have no lines. Rows that share a doc_id
-    lose the same lines.
+    Lines end at line feeds. A line goes if it lies in a run of at least ``min_lines`` lines, or of at least
+    ``min_words`` words, that starts at an earlier place too, in another document or the same; so of any repeated
+    run the first copy stays, and of lines that repeat one another only the first ones. ``n_runs`` counts the
+    maximal runs removed. A document that is a copy from end to end keeps the empty text. Null texts stay null and
+    have no lines. Rows that share a doc_id lose the same lines.
     """
-    return _without_copies(docs, min_lines).select(
+    return _without_copies(docs, min_lines, min_words).select(
         "row.doc_id",
         "text",
         F.size("lines").cast("long").alias("n_lines"),
@@ -69,12 +87,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     )
 
 
-def keep_first_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def keep_first_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """The documents without later copies of repeated runs, in the columns of ``docs``.
 
     ``n_chars``, where there is such a column, follows the text. Documents that are copies from end to end go.
     """
-    own = _without_copies(docs, min_lines).where(F.size("removed").isin(0) | (F.size("removed") < F.size("lines")))
+    own = _without_copies(docs, min_lines, min_words).where(F.size("removed").isin(0) | (F.size("removed") < F.size("lines")))
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)

@@ -64,7 +64,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without later copies of runs of three or more lines."""
+    """Every document without later copies of runs of three or more lines, or of fifty or more words."""
     return line_runs.remove_repeated_lines(_table(spark, folder, "documents"))
 
 
