@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -237,8 +238,15 @@ def fit_pipeline(
 
 
 def fit_logistic(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, **kwargs) -> PipelineModel:
-    """Fit the default model: scaler plus elastic-net logistic regression."""
-    return fit_pipeline(train, logistic_regression(label=spec.label, **kwargs), spec)
+    """Fit the default model: scaler plus elastic-net logistic regression.
+
+    Warns if the solver used up its iterations, as the weights may then be off the minimiser.
+    """
+    classifier = logistic_regression(label=spec.label, **kwargs)
+    model = fit_pipeline(train, classifier, spec)
+    if model.stages[-1].summary.totalIterations >= classifier.getMaxIter():
+        warnings.warn(f"the fit has not converged after {classifier.getMaxIter()} iterations", stacklevel=2)
+    return model
 
 
 def fit_random_forest(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, **kwargs) -> PipelineModel:

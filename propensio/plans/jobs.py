@@ -73,18 +73,22 @@ def retrain(
     split_keys: list[str] | None = None,
     seed: int = 2019,
     baseline: str = "page_views_7d",
+    contacted_only: bool = False,
+    solver: dict[str, float] | None = None,
 ) -> RetrainResult:
     """Retrain for ``run_date``: training set, guard, fit, holdout metrics, new version, coefficient log.
 
     The split is 70/30 by row with ``seed`` (``split_keys`` splits by a hash of those keys instead).
     Besides the model's two holdout areas, the ROC area of the single input ``baseline`` on the same
     test rows is reported, so a model that does no better than one raw count is easy to spot.
+    ``contacted_only`` trains on contacted users alone, as scoring does. ``solver`` overrides settings of
+    ``logistic_regression``: ``max_iter``, ``reg``, ``l1_ratio`` and ``tol``.
     The split rows are materialised once, cutting lineage, because the guard, the fit and the
     evaluation all read them; they are a sample of the window, so this stays small.
     """
     run = prep.as_date(run_date)
     spark = features.sparkSession
-    rows = build_training_set(features, run, fraction, spec, random_sample=random_sample)
+    rows = build_training_set(features, run, fraction, spec, contacted_only, random_sample)
     split = smp.split_train_test(rows, seed=seed, keys=split_keys)
     split = stabilize(split.withColumn("_finite", prep.all_inputs_finite(spec)))
     try:
@@ -96,7 +100,7 @@ def retrain(
                 f"{guard['positives']} positives, {guard['negatives']} negatives"
             )
         fit = train.where("_finite").drop("split", "_finite")
-        model = mdl.fit_logistic(fit, spec)
+        model = mdl.fit_logistic(fit, spec, **(solver or {}))
         test = split.where((F.col("split") == "test") & F.col("_finite"))
         scored = mdl.predict(model, test, keep=[spec.label, baseline])
         m = ev.binary_metrics(scored, "positive_probability", spec.label).first()

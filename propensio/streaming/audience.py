@@ -71,12 +71,17 @@ def current_audience_stream(
     checkpoint: str,
     brand: str = "test",
     buckets: int = 64,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Run the audience-maintenance query over the three arriving dimension streams."""
+    """Run the audience-maintenance query over the three arriving dimension streams.
+
+    A trigger takes all files that wait, so each touched bucket is rewritten once, or at most
+    ``files_per_trigger`` of each stream.
+    """
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
     streams = [
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(src)
+        spark.readStream.schema(schema).options(**limit).parquet(src)
         for src, schema in zip((users_source, subscriptions_source, rested_source), schemas)
     ]
     rows = qualifying_rows(*streams, brand, buckets)

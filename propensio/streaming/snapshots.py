@@ -27,20 +27,20 @@ BATCH = "load_batch"
 
 
 def snapshot_stream(
-    spark: SparkSession, source: str, declared: T.StructType | None = None, files_per_trigger: int = 1
+    spark: SparkSession, source: str, declared: T.StructType | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Arriving snapshot files as a stream with the declared schema, oldest files first."""
-    declared = declared or user_features_schema()
-    return (
-        spark.readStream.schema(declared)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(source)
-    )
+    """Arriving snapshot files as a stream with the declared schema.
+
+    A trigger takes all files that wait, or the oldest ``files_per_trigger`` of them.
+    """
+    reader = spark.readStream.schema(declared or user_features_schema()).option("latestFirst", "false")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
 def batch_files(batch: DataFrame) -> list[str]:
-    """The source files a micro-batch was read from (at most the trigger's file limit)."""
+    """The source files a micro-batch was read from (those that waited at its trigger)."""
     return sorted(r[0] for r in batch.select(F.input_file_name()).distinct().collect() if r[0])
 
 
@@ -58,7 +58,7 @@ def ingest_stream(
     table: str,
     checkpoint: str,
     declared: T.StructType | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append arriving snapshot rows to the day-partitioned feature table at ``table`` exactly once."""
@@ -98,13 +98,14 @@ def score_arriving_stream(
     audience: DataFrame,
     model: LinearModel | PipelineModel,
     declared: T.StructType | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append arriving rows, then rescore each day the batch touched from all of that day's rows.
 
-    A late row therefore replaces its day's scores with ones ranked over the complete day. Both writes
-    of a batch are idempotent, so a replayed batch leaves the same tables.
+    A late row therefore replaces its day's scores with ones ranked over the complete day. As a batch holds
+    all waiting files, a day that arrives in many files is rescored once a trigger. Both writes of a batch
+    are idempotent, so a replayed batch leaves the same tables.
     """
     declared = declared or user_features_schema()
 

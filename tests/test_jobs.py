@@ -117,3 +117,12 @@ def test_failed_coefficient_write_leaves_the_previous_version_current(spark, sf0
     assert scored.version == before == store.current_version(spark, root)[0]
     retrained, scored = jobs.retrain_and_score(features, *dims, RUN, root, f"{scratch}/c", f"{scratch}/s", fraction=1.0)
     assert scored.version == retrained.version != before and scored.retrain_error is None
+
+
+def test_retrain_on_contacted_rows_with_a_small_solver_budget(spark, sf0001, scratch):
+    features = spark.read.parquet(f"{sf0001}/user_features.parquet")
+    args = (features, RUN, f"{scratch}/models", f"{scratch}/coefs", 1.0)
+    with pytest.warns(UserWarning, match="not converged after 3"):
+        everyone = jobs.retrain(*args, solver={"max_iter": 3})
+    contacted = jobs.retrain(*args, solver={"max_iter": 3}, contacted_only=True)
+    assert 0 < contacted.counts["train_rows"] < everyone.counts["train_rows"]
