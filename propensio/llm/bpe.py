@@ -127,7 +127,6 @@ class WordTokenizer:
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.letters = byte_letters()
         self.pieces = Remembered(self._piece)
-        self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
 
     def _piece(self, piece: str) -> bytes:
         # letters stand for themselves
@@ -150,10 +149,6 @@ class WordTokenizer:
             b"".join(np.int32(self.special[p]).tobytes() if i % 2 else self._plain(p) for i, p in enumerate(parts)), np.int32
         )
 
-    def decode(self, ids: list[int]) -> str:
-        """The arc labels of the ids, joined by spaces, as the file names no decoder."""
-        return " ".join(map(self.labels.__getitem__, ids))
-
 
 @functools.lru_cache(1)
 def tokenizer(definition: str) -> WordTokenizer:
@@ -184,15 +179,15 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """(doc_id, ids, text): the labels of the ids, joined by spaces."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = encoded.sparkSession.sparkContext.broadcast(file.read())
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = tokenizer(definition.value)
-        for batch in batches:
-            texts = pa.array([own.decode(ids.values.to_numpy().tolist()) for ids in batch["ids"]], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
+    """(doc_id, ids, text): the labels of the ids, joined by spaces, as the file names no decoder.
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(of, f"doc_id {kind}, ids array<int>, text string")
+    Ids that the file doesn't know have no label and are left out.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = json.load(file)
+    known = definition["model"]["vocab"] | {t["content"]: t["id"] for t in definition["added_tokens"]}
+    by_id = {i: label for label, i in known.items()}
+    # one constant, cut once when the query is planned: labels hold no line feeds
+    labels = F.split(F.lit("\n".join(by_id.get(i, "") for i in range(max(by_id) + 1))), "\n")
+    text = F.array_join(F.transform("ids", lambda i: F.get(labels, i)), " ")
+    return encoded.select("doc_id", "ids", text.alias("text"))
