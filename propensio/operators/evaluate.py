@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensio.operators.ordering import DEFAULT_ACCURACY, count_below, prefix_sums
+from propensio.sources.tables import stabilize
 
 
 def curve_points(scored: DataFrame, score: str, label: str) -> DataFrame:
@@ -50,8 +51,11 @@ def _pr_term():
 
 
 def binary_metrics(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """One row: ``area_under_roc`` (NULL without both classes) and ``area_under_pr`` (NULL without positives)."""
-    cum = _with_cumulative(curve_points(scored, score, label))
+    """One row: ``area_under_roc`` (NULL without both classes) and ``area_under_pr`` (NULL without positives).
+
+    The points of the curve are materialised, so ``scored`` is read once.
+    """
+    cum = _with_cumulative(stabilize(curve_points(scored, score, label)))
     agg = cum.agg(
         F.sum(_roc_term()).alias("roc2"),
         F.sum(_pr_term()).alias("pr"),
@@ -90,8 +94,9 @@ def area_under_roc_binned(scored: DataFrame, score: str, label: str, num_bins: i
 
     Thresholds are grouped at approximate quantiles of the scored rows, so no group but that of a single
     score holds many rows, however the scores are spread. The reduced curve has a bounded number of rows,
-    so its running totals are one small window.
+    so its running totals are one small window. The scores and labels are materialised, so ``scored`` is read once.
     """
+    scored = stabilize(scored.select(score, label))
     points = curve_points(scored, score, label)
     probs = [i / num_bins for i in range(1, num_bins)]
     edges = scored.agg(F.percentile_approx(F.col(score).cast("double"), probs, DEFAULT_ACCURACY).alias("_edges"))

@@ -59,8 +59,8 @@ def assign_deciles(
     to one task: ranks are taken over distinct values in range pieces, reduced to nine thresholds per
     group, and the thresholds are attached to each row. ``weight`` names a column saying how many rows
     each input row stands for (audience copies), so duplicated users are ranked without being expanded.
-    Groups must be few (days): their thresholds are broadcast. The input is read twice; persist it
-    when it is expensive.
+    Groups must be few (days): their thresholds are broadcast. The input is read twice; materialise
+    it when it is expensive (see ``stabilize``).
     """
     by = list(by)
     th = decile_thresholds(df, col, buckets, by, weight, ranges, values_per_range)

@@ -7,6 +7,8 @@ plain SQL over the tables as views; the tests compare both on DuckDB.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,28 +126,47 @@ SELECT consumer_id, CAST(count(*) AS BIGINT) AS copies FROM audience GROUP BY co
 
 
 def audience_step_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts after each step from the dimensions to the rows that get scored."""
-    audience = _audience(spark, folder)
-    day = prep.scan_scoring_day(load(spark, folder, "user_features"), RUN_DATE)
-    contacted = prep.filter_contacted(day)
-    rows = prep.add_funnel_ratios(prep.clean_rows(contacted))
+    """Row counts after each step from the dimensions to the rows that get scored.
+
+    Each table is read once: the dimensions are reduced to rows per key, the scoring day to rows per user, and the
+    sizes of the joins follow from products of these counts, so a hot user costs no more than any other.
+    """
+    n = F.count(F.lit(1))
+    users = active_users(spark, folder).groupBy("consumer_id", "true_user_key").agg(n.alias("user_rows"))
+    subscribers = current_subscribers(spark, folder).groupBy("user_key").agg(n.alias("subscriptions"))
+    rested = current_rested(spark, folder).groupBy("user_key").agg(n.alias("rests"))
+    day = scoring_day(spark, folder).groupBy(F.coalesce("user_uuid", F.lit("U")).alias("consumer_id"))
+    day = stabilize(day.agg(n.alias("day_rows"), F.count_if(F.col("sends_30d") > 0).alias("contacted_rows")))
+    subscribers, rested = stabilize(subscribers), stabilize(rested)
+
+    pairs = F.col("user_rows") * F.coalesce("subscriptions", F.lit(0))
+    keyed = users.join(subscribers.withColumnRenamed("user_key", "true_user_key"), "true_user_key", "left")
+    keyed = keyed.join(rested.withColumnRenamed("user_key", "true_user_key"), "true_user_key", "left")
+    per_user = stabilize(
+        keyed.groupBy("consumer_id").agg(
+            F.sum("user_rows").alias("user_rows"),
+            F.sum(pairs).alias("pairs"),
+            F.sum(F.when(F.col("rests").isNull(), pairs).otherwise(0)).alias("eligible"),
+        )
+    )
+    matched = day.join(per_user.where("eligible > 0"), "consumer_id")
     steps = [
-        ("active_users", active_users(spark, folder)),
-        ("current_subscribers", current_subscribers(spark, folder)),
-        ("join_subscribed", join_subscribed(spark, folder)),
-        ("current_rested", current_rested(spark, folder)),
-        ("eligible_audience", audience),
-        ("eligible_audience_distinct", audience.select("consumer_id").distinct()),
-        ("scoring_day", day),
-        ("filter_contacted", contacted),
-        ("restrict_to_audience", aud.restrict_to_audience(rows, audience)),
-        ("restrict_to_audience_dedupe", aud.restrict_to_audience(rows, audience, dedupe=True)),
+        ("active_users", per_user, F.sum("user_rows")),
+        ("current_subscribers", subscribers, F.sum("subscriptions")),
+        ("join_subscribed", per_user, F.sum("pairs")),
+        ("current_rested", rested, F.sum("rests")),
+        ("eligible_audience", per_user, F.sum("eligible")),
+        ("eligible_audience_distinct", per_user, F.count_if(F.col("eligible") > 0)),
+        ("scoring_day", day, F.sum("day_rows")),
+        ("filter_contacted", day, F.sum("contacted_rows")),
+        ("restrict_to_audience", matched, F.sum(F.col("contacted_rows") * F.col("eligible"))),
+        ("restrict_to_audience_dedupe", matched, F.sum("contacted_rows")),
+    ]
+    counts = [
+        rows.agg(F.coalesce(total, F.lit(0)).cast("bigint").alias("rows")).select(F.lit(name).alias("step"), "rows")
+        for name, rows, total in steps
     ]
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("step"), "rows") for name, df in steps]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 AUDIENCE_STEP_COUNTS_SQL = f"""
@@ -248,7 +269,7 @@ def _predicted_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_deciles(spark: SparkSession, folder: str) -> DataFrame:
     """All scored rows of the day ranked into ten probability buckets; 9 is the most likely to engage."""
-    return ranking.assign_deciles(_predicted_day(spark, folder))
+    return ranking.assign_deciles(stabilize(_predicted_day(spark, folder)))
 
 
 ASSIGN_DECILES_SQL = f"""
@@ -309,7 +330,7 @@ FROM scores
 
 def approximate_deciles(spark: SparkSession, folder: str) -> DataFrame:
     """Deciles from approximate quantile cut points, without one global ranking."""
-    return ranking.approximate_deciles(_predicted_day(spark, folder))
+    return ranking.approximate_deciles(stabilize(_predicted_day(spark, folder)))
 
 
 def score_day_fixed_weights(spark: SparkSession, folder: str) -> DataFrame:

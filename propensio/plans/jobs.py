@@ -11,7 +11,8 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,7 +44,7 @@ class RetrainResult:
     version: str
     metrics: dict[str, float | None]
     counts: dict[str, int]
-    coefficients: DataFrame
+    coefficients: DataFrame | None
 
 
 @dataclass
@@ -75,6 +76,7 @@ def retrain(
     baseline: str = "page_views_7d",
     contacted_only: bool = False,
     solver: dict[str, float] | None = None,
+    classifier: Estimator | None = None,
 ) -> RetrainResult:
     """Retrain for ``run_date``: training set, guard, fit, holdout metrics, new version, coefficient log.
 
@@ -82,7 +84,8 @@ def retrain(
     Besides the model's two holdout areas, the ROC area of the single input ``baseline`` on the same
     test rows is reported, so a model that does no better than one raw count is easy to spot.
     ``contacted_only`` trains on contacted users alone, as scoring does. ``solver`` overrides settings of
-    ``logistic_regression``: ``max_iter``, ``reg``, ``l1_ratio`` and ``tol``.
+    ``logistic_regression``: ``max_iter``, ``reg``, ``l1_ratio`` and ``tol``. A ``classifier``, such as
+    ``model.random_forest()``, takes the place of the logistic regression; only linear models log coefficients.
     The split rows are materialised once, cutting lineage, because the guard, the fit and the
     evaluation all read them; they are a sample of the window, so this stays small.
     """
@@ -91,38 +94,40 @@ def retrain(
     rows = build_training_set(features, run, fraction, spec, contacted_only, random_sample)
     split = smp.split_train_test(rows, seed=seed, keys=split_keys)
     split = stabilize(split.withColumn("_finite", prep.all_inputs_finite(spec)))
-    try:
-        train = split.where(F.col("split") == "train")
-        guard = smp.training_guard(train, F.col("_finite"), spec.label).first()
-        if not guard["ok"]:
-            raise TrainingGuardError(
-                f"training rows unusable: {guard['fit_rows']} fit rows, "
-                f"{guard['positives']} positives, {guard['negatives']} negatives"
-            )
-        fit = train.where("_finite").drop("split", "_finite")
+    train = split.where(F.col("split") == "train")
+    guard = smp.training_guard(train, F.col("_finite"), spec.label).first()
+    if not guard["ok"]:
+        raise TrainingGuardError(
+            f"training rows unusable: {guard['fit_rows']} fit rows, "
+            f"{guard['positives']} positives, {guard['negatives']} negatives"
+        )
+    fit = train.where("_finite").drop("split", "_finite")
+    if classifier is None:
         model = mdl.fit_logistic(fit, spec, **(solver or {}))
-        test = split.where((F.col("split") == "test") & F.col("_finite"))
-        scored = mdl.predict(model, test, keep=[spec.label, baseline])
-        m = ev.binary_metrics(scored, "positive_probability", spec.label).first()
-        base = ev.binary_metrics(scored, baseline, spec.label).first()
-        metrics = {
-            "area_under_roc": m["area_under_roc"],
-            "area_under_pr": m["area_under_pr"],
-            "baseline_area_under_roc": base["area_under_roc"],
-        }
-        counts = {
-            "train_rows": int(guard["rows"]),
-            "nonfinite_rows": int(guard["nonfinite_rows"]),
-            "fit_rows": int(guard["fit_rows"]),
-            "test_rows": int(test.count()),
-        }
-        saved = store.save_files(spark, model, model_root, run)
+    else:
+        model = mdl.fit_pipeline(fit, classifier, spec)
+    test = split.where((F.col("split") == "test") & F.col("_finite"))
+    scored = mdl.predict(model, test, keep=[spec.label, baseline])
+    m = ev.binary_metrics(scored, "positive_probability", spec.label).first()
+    base = ev.binary_metrics(scored, baseline, spec.label).first()
+    metrics = {
+        "area_under_roc": m["area_under_roc"],
+        "area_under_pr": m["area_under_pr"],
+        "baseline_area_under_roc": base["area_under_roc"],
+    }
+    counts = {
+        "train_rows": int(guard["rows"]),
+        "nonfinite_rows": int(guard["nonfinite_rows"]),
+        "fit_rows": int(guard["fit_rows"]),
+        "test_rows": int(test.count()),
+    }
+    saved = store.save_files(spark, model, model_root, run)
+    coefs = None
+    if isinstance(model.stages[-1], LogisticRegressionModel):
         coefs = mdl.coefficient_table(mdl.linear_model_from_pipeline(model), spark, run)
         write_coefficients(coefs, coefficient_target)
-        # last, so that a run that fails before leaves the previous version current
-        store.register(spark, model_root, saved)
-    finally:
-        split.unpersist()
+    # last, so that a run that fails before leaves the previous version current
+    store.register(spark, model_root, saved)
     return RetrainResult(saved.version, metrics, counts, coefs)
 
 
@@ -143,13 +148,10 @@ def score_and_write(
     """
     rows = prep.scoring_features(features, run_date, spec)
     scored = stabilize(scored_members(rows, audience, model, dedupe))
-    try:
-        total = scored.agg(F.sum("copies")).first()[0] or 0
-        if total == 0:
-            raise EmptyPartitionError(f"no rows to score for run date {run_date}")
-        write_partitions(rank_scored(scored), target, "ds", files=files, schema=SCORE_SCHEMA, reject_empty=False)
-    finally:
-        scored.unpersist()
+    total = scored.agg(F.sum("copies")).first()[0] or 0
+    if total == 0:
+        raise EmptyPartitionError(f"no rows to score for run date {run_date}")
+    write_partitions(rank_scored(scored), target, "ds", files=files, schema=SCORE_SCHEMA, reject_empty=False)
     return int(total)
 
 
@@ -256,12 +258,9 @@ def backfill_scores(
     for batch in batches:
         rows = prep.scoring_features_all_days(features.where(F.col("ds").isin(*batch)), spec)
         scored = stabilize(scored_members(rows, audience, model))
-        try:
-            per_day = {r["ds"]: int(r["n"]) for r in scored.groupBy("ds").agg(F.sum("copies").alias("n")).collect()}
-            if per_day:
-                write_partitions(rank_scored(scored, by_day=True), target, "ds", schema=SCORE_SCHEMA, reject_empty=False)
-        finally:
-            scored.unpersist()
+        per_day = {r["ds"]: int(r["n"]) for r in scored.groupBy("ds").agg(F.sum("copies").alias("n")).collect()}
+        if per_day:
+            write_partitions(rank_scored(scored, by_day=True), target, "ds", schema=SCORE_SCHEMA, reject_empty=False)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entries = [(d, "written" if d in per_day else "empty", per_day.get(d, 0), now, name) for d in batch]
         spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger)
@@ -273,7 +272,3 @@ def backfill_scores(
 def write_coefficient_history(coefficients: DataFrame, target: str) -> None:
     """Replace the ``retrain_date`` partitions present in ``coefficients``; other dates stay."""
     write_coefficients(coefficients, target)
-
-
-def read_scores(spark, target: str) -> DataFrame:
-    return read_partitioned(spark, target, SCORE_SCHEMA)

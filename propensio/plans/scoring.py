@@ -55,7 +55,7 @@ def project_scores(df: DataFrame) -> DataFrame:
 def rank_scored(scored: DataFrame, by_day: bool = False) -> DataFrame:
     """Deciles over the scored rows, each weighed by its copies, then the copies written out in full.
 
-    ``scored`` is read twice (thresholds, then rows); persist it when it is expensive to recompute.
+    ``scored`` is read twice (thresholds, then rows); materialise it when it is expensive to recompute.
     """
     ranked = assign_deciles(scored, "positive_probability", by=["ds"] if by_day else [], weight="copies")
     return project_scores(expand_copies(ranked))

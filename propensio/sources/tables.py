@@ -36,12 +36,6 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
     return {name: scan_table(spark, table_path(folder, name), "parquet") for name in names}
 
 
-def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
-    """Expose ``df`` to SQL under a temporary name and run ``sql`` against it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(sql)
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints; jobs keep their intermediate tables there.
 
@@ -70,8 +64,9 @@ def write_partitions(
     schema: T.StructType | None = None,
     reject_empty: bool = True,
 ) -> None:
-    """Replace only the partitions present in ``df`` at path ``target``; every other partition stays.
+    """Replace only the partitions present in ``df`` at ``target``, a path or the name of a catalog table.
 
+    Every other partition stays. A table that the catalog doesn't know yet is created, as Parquet.
     Dynamic partition overwrite makes a rerun idempotent: the same day written twice leaves one copy.
     ``files`` spreads the rows round-robin over that many tasks first, so each partition value gets at
     most ``files`` files (hashing on the partition columns instead would send a whole day to one task).
@@ -88,16 +83,27 @@ def write_partitions(
         df = df.repartition(files)
     else:
         df = df.hint("rebalance", *cols)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(target)
-    )
+    if "/" in target:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(target)
+    elif df.sparkSession.catalog.tableExists(target):
+        _replace_table_partitions(df, target)
+    else:
+        df.write.format("parquet").partitionBy(*cols).saveAsTable(target)
+
+
+def _replace_table_partitions(df: DataFrame, table: str) -> None:
+    """Columns are matched by name. For tables, Spark takes the overwrite mode from the session only."""
+    spark, setting = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.select(spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def write_scores(df: DataFrame, target: str, files: int | None = None) -> None:
-    """Replace the ``ds`` partitions present in ``df`` of the score table at ``target``."""
+    """Replace the ``ds`` partitions present in ``df`` of the score table ``target``."""
     write_partitions(df, target, "ds", files=files, schema=SCORE_SCHEMA)
 
 
@@ -108,33 +114,18 @@ def write_coefficients(df: DataFrame, target: str) -> None:
 
 def read_partitioned(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned output back with its declared column order and types."""
-    df = spark.read.parquet(target)
+    df = scan_table(spark, target)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def has_work_root(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def stabilize(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once for several reads, cutting its lineage when a shared folder is configured.
+    """Materialise ``df`` once for several reads and cut its lineage.
 
-    With ``spark.checkpoint.dir`` set, a reliable checkpoint writes the rows to that shared folder, so a
-    lost executor costs a re-read instead of recomputing every upstream stage; otherwise the rows are
-    persisted in memory and on local disk.
+    The rows go to the shared folder that the session names for checkpoints (see ``work_root``), so a lost
+    executor costs a re-read instead of recomputing every upstream stage.
     """
     spark = df.sparkSession
-    if has_work_root(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(work_root(spark))
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
-def rebalance(df: DataFrame, partitions: int | None = None, cache: bool = False) -> DataFrame:
-    """Spread rows evenly over ``partitions`` (round robin), or let adaptive execution size them.
-
-    Values are unchanged. ``cache`` persists the result for several reads.
-    """
-    out = df.repartition(partitions) if partitions else df.hint("rebalance")
-    return out.persist() if cache else out
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from propensio.operators import model as mdl
 from propensio.operators.audience import eligible_audience
-from propensio.plans import daily, jobs
+from propensio.plans import daily, jobs, training
 from propensio.sources import models as store
 from propensio.sources.tables import EmptyPartitionError, read_partitioned
 from propensio.spec import COEFFICIENT_SCHEMA, SCORE_SCHEMA
@@ -126,3 +126,13 @@ def test_retrain_on_contacted_rows_with_a_small_solver_budget(spark, sf0001, scr
         everyone = jobs.retrain(*args, solver={"max_iter": 3})
     contacted = jobs.retrain(*args, solver={"max_iter": 3}, contacted_only=True)
     assert 0 < contacted.counts["train_rows"] < everyone.counts["train_rows"]
+
+
+def test_retrain_with_another_classifier_publishes_it(spark, sf0001, scratch):
+    features = spark.read.parquet(f"{sf0001}/user_features.parquet")
+    root, forest = f"{scratch}/models", mdl.random_forest(trees=3, max_depth=3)
+    retrained = jobs.retrain(features, RUN, root, f"{scratch}/coefs", 1.0, classifier=forest)
+    version, model = store.load_model(spark, root)
+    assert version == retrained.version and retrained.coefficients is None
+    scored = mdl.predict(model, training.training_set(spark, sf0001), keep=["user_uuid"])
+    assert scored.where("positive_probability between 0 and 1").count() == scored.count() > 0

@@ -36,3 +36,24 @@ def test_deciles_never_gather_rows_into_one_partition(spark, sf001):
 def test_restatements_are_reduced_map_side(spark, sf001):
     plan = _plan(training.latest_snapshot(spark, sf001))
     assert "partial_max_by" in plan
+
+
+def test_each_query_scans_the_snapshots_once(spark, sf0001, monkeypatch):
+    scans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def counted(df, eager=True):
+        scans.append(df._jdf.queryExecution().optimizedPlan().toString().count("parquet"))
+        return checkpoint(df, eager)
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    for query, tables in [
+        (training.area_under_roc, 1),
+        (training.area_under_roc_binned, 1),
+        (daily.assign_deciles, 1),
+        (daily.approximate_deciles, 1),
+        (daily.audience_step_counts, 4),
+    ]:
+        scans.clear()
+        scans.append(query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().count("parquet"))
+        assert sum(scans) == tables, query.__name__
