@@ -3,12 +3,15 @@
 Groups of equal texts are atomic and lie in the order of a 63-bit hash. The search needs running sums only near
 the cuts, so it starts from the sums of a few thousand ranges of that order and refines those a cut may fall into,
 until only single groups are left there. What reaches the driver is bounded, however many groups there are.
+
+The shard that needs the whole capacity, such as one text with very many copies, says nothing about the others. So it
+is settled, and the search is repeated over what lies before and after it, with the shards that are left.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -23,16 +26,19 @@ ROW_BYTES = 8
 ORDER_BITS = 63
 #: Bits of the order told apart by the first pass, and by each later one.
 FIRST_BITS, NEXT_BITS = 12, 6
+#: Ranges of several groups hold at most one part in so many of a usual shard, so that cuts can lie where they should.
+GRAIN = 16
 #: Rows of a shard that are numbered together.
 NUMBERED_ROWS = 20_000
 
 
 class Range(NamedTuple):
-    """Part of the order: where it starts, its bytes, and how many groups it holds."""
+    """Part of the order: where it starts, its bytes, how many groups it holds, and its width as a power of two."""
 
     start: int
     size: int
     groups: int
+    bits: int
 
 
 def _ends_of_runs(ranges: list[Range], ends: list[int], capacity: int, shards: int, divisible: bool) -> list[int]:
@@ -55,8 +61,8 @@ def _least_capacity(ranges: list[Range], ends: list[int], shards: int, divisible
     return low
 
 
-def _open_ranges(ranges: list[Range], shards: int) -> tuple[list[int], list[int]]:
-    """Indexes of ranges of several groups that a cut may fall into; the cuts' offsets as far as known."""
+def _open_ranges(ranges: list[Range], shards: int) -> list[int]:
+    """Indexes of ranges of several groups that a cut may fall into when runs are filled to the least capacity."""
     ends = list(accumulate(r.size for r in ranges))
     low, high = (_least_capacity(ranges, ends, shards, d) for d in (True, False))
     first = _ends_of_runs(ranges, ends, low, shards, False)
@@ -68,7 +74,40 @@ def _open_ranges(ranges: list[Range], shards: int) -> tuple[list[int], list[int]
             if ranges[i].groups > 1:
                 found.add(i)
             i += 1
-    return sorted(found), _ends_of_runs(ranges, ends, high, shards, False)
+    return sorted(found)
+
+
+def _even_runs(ranges: list[Range], shards: int) -> list[tuple[int, int]]:
+    """Runs of whole ranges (first index, index after the last), the largest as small as possible, then the next."""
+    ends = [0, *accumulate(r.size for r in ranges)]
+    parts, settled, capacity = [(0, len(ranges))], [], ends[-1]
+
+    def filled(capacity: int) -> list[tuple[int, int]] | None:
+        """Greedily filled runs of the parts that aren't settled; None if they are too many."""
+        runs = []
+        for at, stop in parts:
+            while at < stop:
+                after = min(stop, bisect_right(ends, ends[at] + capacity) - 1)
+                if after == at or len(runs) + len(settled) == shards:
+                    return None
+                runs.append((at, after))
+                at = after
+        return runs
+
+    while parts:
+        capacity = bisect_left(range(capacity), True, key=lambda c: filled(c) is not None)
+        # a single range has no other way to lie, so it goes first
+        first, after = min((r for r in filled(capacity) if ends[r[1]] - ends[r[0]] == capacity), key=lambda r: r[1] - r[0])
+        settled.append((first, after))
+        around = [x for a, b in parts for x in ([(a, first), (after, b)] if a <= first < b else [(a, b)])]
+        parts = [(a, b) for a, b in around if a < b]
+    return sorted(settled)
+
+
+def _coarse_ranges(ranges: list[Range], runs: list[tuple[int, int]]) -> list[int]:
+    """Indexes of ranges of several groups that are large beside the usual run, runs of one group left aside."""
+    usual = [sum(r.size for r in ranges[a:b]) for a, b in runs if b - a > 1 or ranges[a].groups > 1]
+    return [i for i, r in enumerate(ranges) if r.groups > 1 and r.size * GRAIN * len(usual) > sum(usual)]
 
 
 def _sums(groups: DataFrame, bits: int, within: list[tuple[int, int]]) -> list[Range]:
@@ -77,31 +116,30 @@ def _sums(groups: DataFrame, bits: int, within: list[tuple[int, int]]) -> list[R
     for low, high in within:
         inside = inside | F.col("place").between(low, high - 1)
     rows = groups.where(inside).groupBy(F.shiftright("place", bits).alias("part"))
-    return [Range(r.part << bits, int(r.size), r.n) for r in rows.agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()]
+    return [Range(r.part << bits, int(r.size), r.n, bits) for r in rows.agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()]
 
 
 def shard_starts(groups: DataFrame, shards: int) -> list[int]:
     """Places at which shards 1, 2, ... start, for ``groups`` of (place, size), each place once."""
-    bits = ORDER_BITS - FIRST_BITS
-    ranges = sorted(_sums(groups, bits, [(0, 1 << ORDER_BITS)]))
+    ranges = sorted(_sums(groups, ORDER_BITS - FIRST_BITS, [(0, 1 << ORDER_BITS)]))
     if not ranges:
         return []
     while True:
-        still, cuts = _open_ranges(ranges, shards)
+        still = _open_ranges(ranges, shards)
         if not still:
-            break
-        stops = [r.start for r in ranges[1:]] + [1 << ORDER_BITS]
-        within: list[tuple[int, int]] = []
-        for i in still:
-            if within and within[-1][1] == ranges[i].start:
-                within[-1] = within[-1][0], stops[i]
-            else:
-                within.append((ranges[i].start, stops[i]))
-        bits = max(0, bits - NEXT_BITS)
-        kept = [r for i, r in enumerate(ranges) if i not in set(still)]
-        ranges = sorted(kept + _sums(groups, bits, within))
-    ends = list(accumulate(r.size for r in ranges))
-    return [ranges[i].start for i in (bisect_right(ends, c) for c in cuts[:-1]) if i < len(ranges)]
+            runs = _even_runs(ranges, shards)
+            still = _coarse_ranges(ranges, runs)
+            if not still:
+                return [ranges[first].start for first, _ in runs[1:]]
+        finer = []
+        for bits in {ranges[i].bits for i in still}:
+            within: list[tuple[int, int]] = []
+            for start in (ranges[i].start for i in still if ranges[i].bits == bits):
+                joined = within.pop()[0] if within and within[-1][1] == start else start
+                within.append((joined, start + (1 << bits)))
+            finer += _sums(groups, max(0, bits - NEXT_BITS), within)
+        split = set(still)
+        ranges = sorted([r for i, r in enumerate(ranges) if i not in split] + finer)
 
 
 def _shard_of(place: Column, starts: list[int]) -> Column:
@@ -113,8 +151,9 @@ def balanced_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
 
     ``size`` is the text's UTF-8 bytes plus 8 and ``text_crc32`` its unsigned CRC-32; null texts count as empty.
     Rows of equal text stay together, so one text with very many copies fills a shard of its own. Among all
-    contiguous cuts of the order the largest shard is as small as possible. ``slot`` numbers the rows of a
-    shard from 0 without gaps. Fewer groups than shards leave shards empty; an empty table gives no rows.
+    contiguous cuts of the order the largest shard is as small as possible, and what lies
+    before and after a large group is spread over the other shards as evenly as its place in the order allows.
+    ``slot`` numbers the rows of a shard from 0 without gaps. Fewer groups than shards leave shards empty; an empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     place = F.xxhash64(text).bitwiseAND((1 << ORDER_BITS) - 1)

@@ -43,5 +43,19 @@ def test_largest_shard_is_as_small_as_possible(spark, n, monkeypatch):
     assert max(sum(r.size for r in x) for x in by.values()) == least_capacity([sizes[p] for p in sorted(sizes)], n)
 
 
+def test_large_group_leaves_the_rest_even(spark):
+    texts = [prose(s, 40) for s in range(3000)]
+    copies = sum(len(t) + 8 for t in texts) // 2 // 1008
+    rows = shards.balanced_shards(documents(spark, texts + ["x" * 1000] * copies), 24)
+    sizes = sorted(r["sum(size)"] for r in rows.groupBy("shard").sum("size").collect())
+    assert len(sizes) == 24 and sizes[-1] == copies * 1008
+    assert sizes[-2] < 1.15 * sizes[0]
+
+
+def test_few_groups_fill_all_shards(spark):
+    rows = shards.balanced_shards(documents(spark, [f"{i:04}" for i in range(30)]), 24)
+    assert sorted(r["count"] for r in rows.groupBy("shard").count().collect()) == [1] * 18 + [2] * 6
+
+
 def test_empty(spark):
     assert shards.balanced_shards(documents(spark, [])).count() == 0
