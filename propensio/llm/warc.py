@@ -72,52 +72,120 @@ def _parse(data: bytes, at: int) -> tuple[Record, int]:
     return Record(headers, payload), end + 4
 
 
-def _member(data: bytes, at: int) -> tuple[list[Record], int]:
-    """The records of the compressed member at ``at`` and where it ends."""
-    stream, parts, end = zlib.decompressobj(wbits=31), [], at
+def _stretches(text: bytes) -> list[tuple[int, int, list[Record] | str]]:
+    """(start, end, records) of sound stretches of a member's text, and (start, end, reason) of those between."""
+    out, place = [], 0
+    while place < len(text):
+        try:
+            one, end = _parse(text, place)
+            found = [one]
+        except ValueError as error:
+            following = text.find(VERSION, place + 1)
+            found, end = str(error), following if following >= 0 else len(text)
+        if out and type(out[-1][2]) is type(found):
+            start, _, before = out.pop()
+            if isinstance(before, list):
+                before += found
+            out.append((start, end, before))
+        else:
+            out.append((place, end, found))
+        place = end
+    return out
+
+
+def _slowly(data: bytes, at: int, marks: list[int]) -> tuple[bytes, list[int]]:
+    """Text of the member at ``at`` up to any damage; where in the file its first ``marks`` bytes have been read.
+
+    An error takes with it what the same call has decompressed, so the bytes before it are read one by one.
+    """
+    stream, text, places, end, piece = zlib.decompressobj(wbits=31), bytearray(), [], at, PIECE
+    while end < len(data) and not stream.eof:
+        before = stream.copy() if piece > 1 else None
+        try:
+            part = stream.decompress(data[end : end + piece])
+        except zlib.error:
+            part = None
+        reached = part is not None and len(places) < len(marks) and len(text) + len(part) >= marks[len(places)]
+        if before and (part is None or reached):
+            stream, piece = before, 1
+            continue
+        if part is None:
+            break
+        text += part
+        end += piece
+        while len(places) < len(marks) and len(text) >= marks[len(places)]:
+            places.append(end)
+        if reached:
+            piece = PIECE
+    return bytes(text), places
+
+
+def _member(data: bytes, at: int) -> tuple[list[tuple[int, int, list[Record] | str]], int, str]:
+    """Stretches of the compressed member at ``at``, by their bytes in the file, where they end, and any damage there."""
+    stream, parts, end, why = zlib.decompressobj(wbits=31), [], at, ""
     # what a stream hasn't used is copied, so it gets no more than a piece of the file at a time
-    while not stream.eof:
+    while not stream.eof and not why:
         if end >= len(data):
-            raise ValueError("member is cut off")
+            why = "member is cut off"
+            break
         try:
             parts.append(stream.decompress(data[end : end + PIECE]))
         except zlib.error as error:
-            raise ValueError(f"damaged member: {error}") from error
+            why = f"damaged member: {error}"
         end += PIECE
     end = min(end, len(data)) - len(stream.unused_data)
-    plain, records, place = b"".join(parts), [], 0
-    while place < len(plain):
-        found, place = _parse(plain, place)
-        records.append(found)
-    return records, end
+    found = _stretches(_slowly(data, at, [])[0] if why else b"".join(parts))
+    if not why and len(found) < 2:
+        return [(at, end, found[0][2] if found else [])], end, ""
+    if "incorrect" in why and [len(x) for *_, x in found if isinstance(x, list)] == [1] == [len(found)]:
+        # the checksum differs, and there is no other record that the damage could be in
+        raise ValueError(why)
+    if why and found and isinstance(found[-1][2], str):
+        found.pop()
+    if not found:
+        raise ValueError(why)
+    places = [at, *_slowly(data, at, [stop for _, stop, _ in found])[1]]
+    if not why:
+        places[-1] = end
+    return [(a, b, x) for a, b, (*_, x) in zip(places, places[1:], found)], places[-1], why
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
     """(start, end, record) of every sound record, and (start, end, reason) of every gap between them.
 
-    After a failed check the search goes on at the next byte that may begin a member or a version line, so
-    one damaged record costs no other. Gaps and members with records cover the whole file.
+    After a failed check the search goes on at the next version line of the member's text, so one damaged record
+    costs no other, however many a member holds. Where the compressed bytes themselves are damaged, the records
+    before that place are kept, and the search goes on at the next byte that may begin a member or a version line;
+    the rest of that member can't be decompressed. If a member of several records fails its checksum alone, those
+    that pass their own checks are kept. Records that lie together share their start and end. Gaps and stretches
+    of records cover the whole file.
     """
     at, bad, why = 0, None, ""
     starts = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
     while at < len(data):
         try:
             if data.startswith(MEMBER, at):
-                records, end = _member(data, at)
+                found, end, damage = _member(data, at)
             else:
-                found, end = _parse(data, at)
-                records = [found]
+                one, end = _parse(data, at)
+                found, damage = [(at, end, [one])], ""
         except ValueError as error:
+            found, end, damage = [], at, str(error)
+        for start, stop, x in found:
+            if isinstance(x, str):
+                if bad is None:
+                    bad, why = start, x
+                continue
+            if bad is not None:
+                yield bad, start, why
+                bad = None
+            for one in x:
+                yield start, stop, one
+        if damage:
             if bad is None:
-                bad, why = at, str(error)
-            following = starts.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if bad is not None:
-            yield bad, at, why
-            bad = None
-        for found in records:
-            yield at, end, found
+                bad, why = end, damage
+            following = starts.search(data, max(end, at + 1))
+            end = following.start() if following else len(data)
         at = end
     if bad is not None:
         yield bad, len(data), why

@@ -36,6 +36,34 @@ def test_salvage_recovers_all_records_but_the_damaged(spark):
     assert list(warc.salvage(b"")) == []
 
 
+def ids_and_gaps(data):
+    found = list(warc.salvage(data))
+    edges = sorted({(a, b) for a, b, _ in found})
+    assert edges[0][0] == 0 and edges[-1][1] == len(data) and all(x[1] == y[0] for x, y in zip(edges, edges[1:]))
+    return [int(x.headers["warc-record-id"][10:-1]) for *_, x in found if isinstance(x, warc.Record)], [(a, b) for a, b, x in found if isinstance(x, str)]
+
+
+def test_salvage_of_members_that_hold_several_records():
+    # made up for the test, and damaged on purpose
+    bodies = [random.Random(i).randbytes(30_000) for i in range(3)]
+    plain = [gzip.decompress(warc.record(i, "u", b, None)) for i, b in enumerate(bodies)]
+    other = warc.record(3, "u", b"next member", None)
+    altered = plain[1].replace(bodies[1][:9], b"otherwise")
+    for level in (0, 6):
+        whole = gzip.compress(b"".join(plain), level)
+        assert ids_and_gaps(whole + other) == ([0, 1, 2, 3], [])
+        ids, ((start, end),) = ids_and_gaps(gzip.compress(plain[0] + altered + plain[2], level) + other)
+        assert ids == [0, 2, 3] and 30_000 < end - start < 31_000
+        # only the checksum shows it
+        ids, ((start, end),) = ids_and_gaps(whole[:-8] + bytes(4) + whole[-4:] + other)
+        assert ids == [0, 1, 2, 3] and len(whole) - 20 < start < end == len(whole)
+        # cut off within the second record
+        ids, ((start, end),) = ids_and_gaps(whole[:45_000] + other)
+        assert ids == [0, 3] and 30_000 < start < 31_000 and end == 45_000
+    alone = gzip.compress(plain[0])
+    assert ids_and_gaps(alone[:-8] + bytes(8) + other) == ([3], [(0, len(alone))])
+
+
 def test_empty(spark):
     path = fresh_location(spark, "warc")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
