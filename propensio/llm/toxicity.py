@@ -2,8 +2,8 @@
 
 A word enters as the sum of three vectors: one for the word itself, the mean of those of its character triples,
 and a direction scaled by how much likelier the word is in toxic training texts. Two recurrent layers read a window
-of words in both directions, attention pools their states, and a text scores as its highest window. Windows overlap,
-so no passage is cut apart in all of them.
+of words in both directions, attention pools their states, and a text scores as its highest window. Windows overlap by
+half, so a passage of up to half a window's words lies whole in one of them, wherever it starts.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from propensio.llm.spans import letters_table, span_hashes, word_spans
 
 #: Words in a window, and from one window's start to the next's.
-WINDOW, STEP = 64, 48
+WINDOW, STEP = 64, 32
 INPUTS, HIDDEN = 8, 8
 #: The tables of word and triple vectors have two to the power of this many rows.
 ROW_BITS = 12

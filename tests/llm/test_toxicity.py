@@ -11,7 +11,7 @@ from tests.llm.rows import AWKWARD, documents, prose
 def test_gradients_match_differences():
     words = toxicity.Words([b"abc de foe " * 9, b"", b"x abc q " * 30, b"de"])
     ids, owner = words.windows()
-    assert owner.tolist() == [0, 2, 2, 3] and (ids >= 0).sum(1).tolist() == [27, 64, 42, 1]
+    assert owner.tolist() == [0, 2, 2, 3] and (ids >= 0).sum(1).tolist() == [27, 64, 58, 1]
     inputs = toxicity.Inputs(words, np.arange(len(words.distinct)), toxicity.Odds(words.hashes[2:3], np.array([2.0])))
     p = {k: v.astype(np.float64) for k, v in toxicity.first_weights().items()}
     each = np.arange(1.0, len(ids) + 1)
@@ -57,3 +57,12 @@ def test_odd_rows_and_missing_labels(spark):
 def test_empty(spark):
     labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int").withColumn("text", F.lit("x"))
     assert toxicity.score(documents(spark, []), labels).count() == 0
+
+
+def test_passages_of_half_a_window_lie_whole_in_one():
+    words = toxicity.Words([" ".join("".join("abcdefghij"[int(d)] for d in str(i)) for i in range(n)).encode() for n in (70, 333)])
+    ids, owner = words.windows()
+    for text, n in enumerate((70, 333)):
+        number = words.number[words.text == text]
+        held = [set(w) for w in ids[owner == text]]
+        assert len(number) == n and all(any(w.issuperset(number[i : i + 32]) for w in held) for i in range(n - 31))
