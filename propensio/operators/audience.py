@@ -7,9 +7,15 @@ a skewed key (such as the placeholder uuid) across tasks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propensio.operators.intervals import clip, covered, daily_counts, intersect
+from propensio.operators.prepare import DateLike, as_date
+from propensio.sources.tables import stabilize
+
 OPEN_END_KEY = 99991231
 OPEN_END_DATE = "9999-12-31"
 
@@ -94,3 +100,75 @@ def expand_copies(df: DataFrame, col: str = "copies") -> DataFrame:
     return df.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col(col).cast("int"))).alias("_copy")).drop(
         "_copy"
     )
+
+
+def audience_periods(
+    users: DataFrame, subscriptions: DataFrame, rested: DataFrame, first: DateLike, stop: DateLike, brand: str = "test"
+) -> DataFrame:
+    """(consumer_id, start, stop): the separate periods within [first, stop) in which each user could be mailed.
+
+    That is while an active version of the user with that brand holds, and, for its key, an active subscription but no
+    rest. Versions hold from their start to the day before their end, whatever is current today.
+    """
+    def day(column: str):
+        return F.try_to_date(F.col(column).cast("string"), "yyyyMMdd")
+
+    def utc_date(column: str):
+        return F.to_date(F.to_utc_timestamp(column, F.current_timezone()))
+
+    versions = users.where(
+        (F.col("status") == "active") & (F.col("user_brand_affiliation") == brand) & F.col("uuid").isNotNull()
+    ).select(
+        F.col("uuid").alias("consumer_id"),
+        F.col("true_user_key").cast("bigint").alias("user_key"),
+        utc_date("valid_from").alias("start"),
+        F.coalesce(utc_date("valid_to"), F.lit(as_date(stop))).alias("stop"),
+    )
+    key = F.col("user_key").cast("bigint").alias("user_key")
+    subscribed = subscriptions.where((F.col("status") == "active") & F.col("user_key").isNotNull()).select(
+        key, day("valid_date_start_key").alias("start"), day("valid_date_end_key").alias("stop")
+    )
+    resting = rested.where((F.col("rested_ind") == 1) & F.col("user_key").isNotNull()).select(
+        key, F.col("valid_date_start").alias("start"), F.col("valid_date_end").alias("stop")
+    )
+    versions, subscribed, resting = (clip(x, first, stop) for x in (versions, subscribed, resting))
+    mailable = covered(subscribed, ["user_key"], without=resting)
+    return covered(intersect(versions, mailable, "user_key"), ["consumer_id"])
+
+
+def audience_history(
+    users: DataFrame, subscriptions: DataFrame, rested: DataFrame, first: DateLike, last: DateLike, brand: str = "test"
+) -> DataFrame:
+    """(ds, audience, joined, left_audience) for every day from ``first`` to ``last``, each user counted once a day."""
+    low, high = as_date(first) - dt.timedelta(days=1), as_date(last) + dt.timedelta(days=1)
+    periods = stabilize(audience_periods(users, subscriptions, rested, low, high, brand))
+    counts = daily_counts(periods, first, last)
+    return counts.select("ds", F.col("held").alias("audience"), F.col("began").alias("joined"), F.col("ended").alias("left_audience"))
+
+
+def unscored_audience(features: DataFrame, audience: DataFrame, run_date: DateLike, contact_column: str = "sends_30d") -> DataFrame:
+    """(consumer_id, reason, last_seen) of each audience user without a row to score on day ``run_date - 2``.
+
+    ``not_contacted``: the day has rows with this id, but none of a user mailed lately. ``id_mismatch``: the day has an id
+    that differs in letter case or outer spaces only. ``no_snapshot``: neither. ``last_seen`` is the latest day up to then
+    with this id. The snapshots are reduced to one row per id first, so a very frequent id costs no more than another.
+    """
+    day = as_date(run_date) - dt.timedelta(days=2)
+    today, known = F.col("ds") == F.lit(day), F.col("user_uuid").isNotNull()
+    # scoring writes a missing id as "U"
+    ids = features.where(F.col("ds") <= F.lit(day)).groupBy(F.coalesce("user_uuid", F.lit("U")).alias("consumer_id"))
+    ids = stabilize(
+        ids.agg(
+            F.max(F.when(known, F.col("ds"))).alias("last_seen"),
+            F.coalesce(F.bool_or(today & (F.col(contact_column) > 0)), F.lit(False)).alias("scored"),
+        )
+    )
+    plain = F.lower(F.trim("consumer_id")).alias("_plain")
+    alike = ids.where(F.col("last_seen") == F.lit(day)).select(plain, F.lit(True).alias("_alike")).distinct()
+    missing = audience.distinct().join(ids, "consumer_id", "left").where(~F.coalesce("scored", F.lit(False)))
+    reason = (
+        F.when(F.col("last_seen") == F.lit(day), F.lit("not_contacted"))
+        .when(F.col("_alike"), F.lit("id_mismatch"))
+        .otherwise(F.lit("no_snapshot"))
+    )
+    return missing.withColumn("_plain", plain).join(alike, "_plain", "left").select("consumer_id", reason.alias("reason"), "last_seen")

@@ -9,6 +9,8 @@ totals of ``ordering.prefix_sums``, the areas are plain sums: nothing is sorted
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,23 +18,22 @@ from propensio.operators.ordering import DEFAULT_ACCURACY, count_below, prefix_s
 from propensio.sources.tables import stabilize
 
 
-def curve_points(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """One row per distinct score: ``pos`` and ``neg`` rows at that score."""
+def curve_points(scored: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct score (within each ``by`` group): ``pos`` and ``neg`` rows at that score."""
     is_pos = (F.col(label).cast("double") == 1.0).cast("bigint")
-    return scored.groupBy(F.col(score).cast("double").alias("_s")).agg(
+    return scored.groupBy(*by, F.col(score).cast("double").alias("_s")).agg(
         F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg")
     )
 
 
-def _with_cumulative(points: DataFrame) -> DataFrame:
-    ranked = prefix_sums(points, "_s", ["pos", "neg"], descending=True)
-    totals = points.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    # A single row of two totals.
-    return ranked.crossJoin(F.broadcast(totals)).select(
+def _with_cumulative(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    ranked = prefix_sums(points, "_s", ["pos", "neg"], by=by, descending=True)
+    return ranked.select(
+        *by,
         "pos",
         "neg",
-        "P",
-        "N",
+        F.col("total_pos").alias("P"),
+        F.col("total_neg").alias("N"),
         F.col("before_pos").alias("tp0"),
         F.col("before_neg").alias("fp0"),
         (F.col("before_pos") + F.col("pos")).alias("tp"),
@@ -50,13 +51,14 @@ def _pr_term():
     return F.col("pos") * (prec + prev) / F.lit(2.0)
 
 
-def binary_metrics(scored: DataFrame, score: str, label: str) -> DataFrame:
+def binary_metrics(scored: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """One row: ``area_under_roc`` (NULL without both classes) and ``area_under_pr`` (NULL without positives).
 
+    With ``by``, one row for each group that has rows, all in one job; groups must be few, such as days.
     The points of the curve are materialised, so ``scored`` is read once.
     """
-    cum = _with_cumulative(stabilize(curve_points(scored, score, label)))
-    agg = cum.agg(
+    cum = _with_cumulative(stabilize(curve_points(scored, score, label, by)), by)
+    agg = cum.groupBy(*by).agg(
         F.sum(_roc_term()).alias("roc2"),
         F.sum(_pr_term()).alias("pr"),
         F.first("P").alias("P"),
@@ -64,6 +66,7 @@ def binary_metrics(scored: DataFrame, score: str, label: str) -> DataFrame:
     )
     p, n = F.col("P").cast("double"), F.col("N").cast("double")
     return agg.select(
+        *by,
         F.when((p > 0) & (n > 0), F.col("roc2") / (F.lit(2.0) * p * n)).alias("area_under_roc"),
         F.when(p > 0, F.col("pr") / p).alias("area_under_pr"),
     )

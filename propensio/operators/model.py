@@ -115,6 +115,45 @@ def predict_fixed(df: DataFrame, model: LinearModel, keep: Sequence[str] | None
     )
 
 
+def parameters_in_force(params: DataFrame, days: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """For each row of ``days`` (``ds``, ``run_date``), the version trained last by then, with its parameters.
+
+    ``trained_on`` decides, then the greater ``model_version``; days before the first version are left out.
+    ``parameters`` is an array of one struct per model input. A version without all inputs in order is an error.
+    """
+    one = F.struct("feature_index", "feature", "train_min", "train_max", "weight")
+    versions = params.groupBy("model_version").agg(
+        F.max("trained_on").alias("trained_on"),
+        F.first("intercept").alias("intercept"),
+        F.array_sort(F.collect_set(one)).alias("parameters"),
+    )
+    expected = F.array(*[F.lit(name) for name in spec.model_inputs])
+    in_order = F.transform("parameters", lambda p: p["feature"]) == expected
+    latest = F.max_by(F.struct("model_version", "intercept", "parameters"), F.struct("trained_on", "model_version"))
+    # both sides are a row per day and a row per retrain
+    found = days.join(F.broadcast(versions), F.col("trained_on") <= F.col("run_date")).groupBy("ds").agg(latest.alias("_v"))
+    return found.select("ds", "_v.*").withColumn(
+        "parameters", F.when(in_order, F.col("parameters")).otherwise(F.raise_error(F.lit("a model version lacks inputs")))
+    )
+
+
+def predict_in_force(df: DataFrame, in_force: DataFrame, keep: Sequence[str], spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Score each row with the version in force on its day (see ``parameters_in_force``); other days' rows go.
+
+    Adds ``model_version`` and ``positive_probability``. The parameters are columns, not literals, so any number
+    of versions takes part in one pass over the rows.
+    """
+    # a row of 41 parameters per day
+    rows = df.join(F.broadcast(in_force), "ds")
+    margin = F.col("intercept")
+    for i, name in enumerate(spec.model_inputs):
+        p = F.col("parameters")[i]
+        span = p["train_max"] - p["train_min"]
+        scaled = F.when(span == 0, F.lit(0.5)).otherwise((F.col(f"`{name}`").cast("double") - p["train_min"]) / span)
+        margin = margin + F.when(p["weight"] == 0, F.lit(0.0)).otherwise(p["weight"] * scaled)
+    return rows.select(*keep, "model_version", sigmoid(margin).alias("positive_probability"))
+
+
 def assemble_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, out: str = FEATURES) -> DataFrame:
     """Pack the model inputs, in order, into one vector column; a NULL input is an error."""
     return VectorAssembler(inputCols=list(spec.model_inputs), outputCol=out, handleInvalid="error").transform(df)
@@ -271,6 +310,35 @@ def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] | None = No
     )
 
 
+def score_reasons(df: DataFrame, model: LinearModel, keep: Sequence[str], reasons: int = 3) -> DataFrame:
+    """For each row, the ``reasons`` inputs that moved its score most, with their signed contributions.
+
+    An input contributes its weight times the distance of its scaled value from that value's mean over ``df``, infinite
+    values left out of the mean. Inputs of zero weight take no part. Ties go to the earlier input, and an infinite
+    value comes first. Adds ``positive_probability``, ``reason_rank`` from 1, ``feature`` and ``contribution``. The
+    reasons are picked inside the row, so the only shuffle is the one of the means.
+    """
+    used = [i for i, w in enumerate(model.weights) if w != 0.0]
+    if not used:
+        raise ValueError("every weight of the model is zero, so nothing moves its scores")
+    scaled = F.array(*[model.scaled(i, F.col(f"`{model.features[i]}`")) for i in used])
+    rows = stabilize(df.select(*keep, sigmoid(model.margin()).alias("positive_probability"), scaled.alias("_scaled")))
+    values = [F.col("_scaled")[k] for k in range(len(used))]
+    means = rows.agg(F.array(*[F.coalesce(F.avg(F.when(F.abs(v) < float("inf"), v)), F.lit(0.0)) for v in values]).alias("_means"))
+
+    def reason(k: int) -> Column:
+        moved = F.lit(model.weights[used[k]]) * (values[k] - F.col("_means")[k])
+        name = F.lit(model.features[used[k]])
+        return F.struct((-F.abs(moved)).alias("size"), F.lit(k).alias("at"), name.alias("feature"), moved.alias("contribution"))
+
+    greatest = F.slice(F.array_sort(F.array(*[reason(k) for k in range(len(used))])), 1, reasons)
+    # one row of a mean per input
+    ranked = rows.crossJoin(F.broadcast(means)).select(*keep, "positive_probability", F.posexplode(greatest).alias("at", "reason"))
+    return ranked.select(
+        *keep, "positive_probability", (F.col("at") + 1).alias("reason_rank"), "reason.feature", "reason.contribution"
+    )
+
+
 def coefficient_table(model: LinearModel, spark: SparkSession, run_date: dt.date | None = None) -> DataFrame:
     """One row per input: ``feats``, ``coef`` (weight on the scaled input), ``abs_coef``, ``retrain_date``."""
     when = run_date or model.trained_on

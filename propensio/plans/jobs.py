@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,38 @@ class BackfillResult:
     skipped: list[dt.date] = field(default_factory=list)
 
 
+def fit_for(
+    features: DataFrame,
+    run_date: prep.DateLike,
+    fraction: float = 0.01,
+    spec: FeatureSpec = DEFAULT_SPEC,
+    random_sample: bool = True,
+    split_keys: list[str] | None = None,
+    seed: int = 2019,
+    contacted_only: bool = False,
+    solver: dict[str, float] | None = None,
+    classifier: Estimator | None = None,
+) -> tuple[PipelineModel, DataFrame, Row]:
+    """Training set, split, guard and fit for ``run_date``; nothing is stored (see ``retrain``).
+
+    Returns the model, the split rows with ``_finite`` telling which have finite inputs, and the guard's counts.
+    """
+    rows = build_training_set(features, prep.as_date(run_date), fraction, spec, contacted_only, random_sample)
+    split = smp.split_train_test(rows, seed=seed, keys=split_keys)
+    split = stabilize(split.withColumn("_finite", prep.all_inputs_finite(spec)))
+    train = split.where(F.col("split") == "train")
+    guard = smp.training_guard(train, F.col("_finite"), spec.label).first()
+    if not guard["ok"]:
+        raise TrainingGuardError(
+            f"training rows unusable: {guard['fit_rows']} fit rows, "
+            f"{guard['positives']} positives, {guard['negatives']} negatives"
+        )
+    fit = train.where("_finite").drop("split", "_finite")
+    if classifier is None:
+        return mdl.fit_logistic(fit, spec, **(solver or {})), split, guard
+    return mdl.fit_pipeline(fit, classifier, spec), split, guard
+
+
 def retrain(
     features: DataFrame,
     run_date: prep.DateLike,
@@ -91,21 +123,9 @@ def retrain(
     """
     run = prep.as_date(run_date)
     spark = features.sparkSession
-    rows = build_training_set(features, run, fraction, spec, contacted_only, random_sample)
-    split = smp.split_train_test(rows, seed=seed, keys=split_keys)
-    split = stabilize(split.withColumn("_finite", prep.all_inputs_finite(spec)))
-    train = split.where(F.col("split") == "train")
-    guard = smp.training_guard(train, F.col("_finite"), spec.label).first()
-    if not guard["ok"]:
-        raise TrainingGuardError(
-            f"training rows unusable: {guard['fit_rows']} fit rows, "
-            f"{guard['positives']} positives, {guard['negatives']} negatives"
-        )
-    fit = train.where("_finite").drop("split", "_finite")
-    if classifier is None:
-        model = mdl.fit_logistic(fit, spec, **(solver or {}))
-    else:
-        model = mdl.fit_pipeline(fit, classifier, spec)
+    model, split, guard = fit_for(
+        features, run, fraction, spec, random_sample, split_keys, seed, contacted_only, solver, classifier
+    )
     test = split.where((F.col("split") == "test") & F.col("_finite"))
     scored = mdl.predict(model, test, keep=[spec.label, baseline])
     m = ev.binary_metrics(scored, "positive_probability", spec.label).first()

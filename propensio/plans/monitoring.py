@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from propensio.operators import model as mdl
 from propensio.operators.audience import eligible_audience
+from propensio.operators.drift import input_drift
+from propensio.operators.prepare import scoring_features
 from propensio.operators.ranking import decile_thresholds
 from propensio.plans import sql_fragments as sq
-from propensio.plans.defaults import BRAND, MODEL_VERSION, load
+from propensio.plans.defaults import BRAND, MODEL_VERSION, RUN_DATE, load
 from propensio.plans.scoring import score_day
+from propensio.plans.training import TRAINING_SET_CTE
+from propensio.plans.training_set import build_training_set
+from propensio.spec import DEFAULT_SPEC
 
 # A scoring day whose following week lies inside the snapshot range, so its outcomes are complete.
 LIFT_RUN_DATE = dt.date(2026, 10, 25)
@@ -184,3 +189,39 @@ SELECT prob_decile, reference_share, current_share,
     * ln(greatest(current_share, {SHARE_FLOOR}) / greatest(reference_share, {SHARE_FLOOR})) AS psi_term
 FROM shares
 """
+
+
+def input_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model input of the rows now being scored has moved from the rows the model is trained on."""
+    features = load(spark, folder, "user_features")
+    reference, current = build_training_set(features, RUN_DATE), scoring_features(features, RUN_DATE)
+    return input_drift(reference, current, DEFAULT_SPEC.model_inputs)
+
+
+INPUT_DRIFT_REPORT_SQL = f"""
+WITH {TRAINING_SET_CTE},
+now_filled AS (SELECT {sq.filled_columns()} FROM user_features WHERE ds = DATE '2026-10-30' AND sends_30d > 0),
+now_prepared AS (SELECT *, {sq.ratio_columns()} FROM now_filled),
+names AS (SELECT unnest({list(DEFAULT_SPEC.model_inputs)}) AS feature, unnest(range({len(DEFAULT_SPEC.model_inputs)})) AS i),
+ref AS (SELECT unnest(range({len(DEFAULT_SPEC.model_inputs)})) AS i, unnest({sq.input_list()}) AS v FROM training),
+cur AS (SELECT unnest(range({len(DEFAULT_SPEC.model_inputs)})) AS i, unnest({sq.input_list()}) AS v FROM now_prepared),
+ranked AS (
+  SELECT i, v, CASE WHEN count(*) OVER (PARTITION BY i) = 1 THEN 0 ELSE
+    least(9, (10 * (rank() OVER (PARTITION BY i ORDER BY v) - 1)) // (count(*) OVER (PARTITION BY i) - 1)) END AS d FROM ref
+),
+bins AS (SELECT i, d, max(v) AS hi, min(v) AS lo, count(*) AS n FROM ranked GROUP BY i, d),
+ends AS (SELECT i, max(hi) AS hi, min(lo) AS lo, sum(n) AS n, count(*) AS bins, max(d) AS last FROM bins GROUP BY i),
+placed AS (
+  SELECT c.i, coalesce((SELECT min(d) FROM bins b WHERE b.i = c.i AND b.hi >= c.v), e.last) AS d, c.v < e.lo OR c.v > e.hi AS away
+  FROM cur c JOIN ends e ON c.i = e.i
+),
+per AS (SELECT i, d, count(*) AS n FROM placed GROUP BY i, d),
+totals AS (SELECT i, count(*) AS n, count(*) FILTER (WHERE away) AS away FROM placed GROUP BY i),
+shares AS (
+  SELECT b.i, greatest(b.n / e.n, 0.0001) AS p, greatest(coalesce(p.n, 0) / t.n, 0.0001) AS c
+  FROM bins b JOIN ends e ON b.i = e.i JOIN totals t ON b.i = t.i LEFT JOIN per p ON b.i = p.i AND b.d = p.d
+)
+SELECT CAST(s.i AS INT) AS feature_index, any_value(names.feature) AS feature, any_value(e.bins) AS bins,
+  sum((c - p) * ln(c / p)) AS stability_index, any_value(t.away) AS outside_rows
+FROM shares s JOIN names ON s.i = names.i JOIN ends e ON s.i = e.i JOIN totals t ON s.i = t.i GROUP BY s.i
+"""

@@ -2,10 +2,10 @@
 
 import pytest
 
-from propensio.plans import daily, modeling, monitoring, operations, training
+from propensio.plans import campaigns, daily, evaluation, modeling, monitoring, operations, training
 from tests.oracle import assert_same, connect
 
-MODULES = (daily, training, modeling, operations, monitoring)
+MODULES = (daily, training, modeling, operations, monitoring, evaluation, campaigns)
 
 
 def _pairs():
