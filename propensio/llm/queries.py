@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensio.llm import bpe, byte_spans, decontaminate, line_runs, merkle, shards, simhash, token_store, toxicity, warc
+from propensio.llm import (
+    bpe, byte_spans, decontaminate, hard_negatives, line_runs, merkle, shards, simhash, token_store, toxicity, warc, whitening,
+)
 from propensio.sources.tables import fresh_location, read_tables
 
 
@@ -81,3 +83,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_byte_spans(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere too."""
     return byte_spans.remove_repeated_bytes(_table(spark, folder, "documents")).drop("kept")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates along the four leading components, each scaled to unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=4)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; the label of every seventh is moved on by one first."""
+    rows = _table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumns({"label": moved, "anchor": F.col("vec_id") % 100 == 0}), "anchor")
