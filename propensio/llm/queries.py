@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensio.llm import (
-    bpe, byte_spans, decontaminate, hard_negatives, line_runs, merkle, shards, simhash, token_store, toxicity, warc, whitening,
+    bpe, byte_spans, decontaminate, hard_negatives, line_runs, merkle, shards, simhash, token_store, toxicity, warc, whitening, wrappers,
 )
 from propensio.sources.tables import fresh_location, read_tables
 
@@ -95,3 +95,8 @@ def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
     rows = _table(spark, folder, "embeddings")
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.hard_negatives(rows.withColumns({"label": moved, "anchor": F.col("vec_id") % 100 == 0}), "anchor")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, by wrappers inferred from all pages of its host."""
+    return wrappers.extract_articles(_table(spark, folder, "pages"))
