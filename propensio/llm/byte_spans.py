@@ -3,14 +3,16 @@
 Every window of ``length`` bytes has an anchor: the k-gram in it with the smallest hash, the first of equals. Equal
 windows have equal anchors at the same place, so the windows of an anchor, a stretch of the text, need comparing
 with stretches of equal anchors only. Stretches that are equal as a whole are settled by counting. The others are
-dealt into shards by anchor, and each shard sorts its suffixes: windows that share their prefix with a neighbour in
-the order occur twice.
+dealt into shards by anchor. Those that agree with another on too little around their anchor drop out, and each
+shard sorts the suffixes of the rest: windows that share their prefix with a neighbour in the order occur twice.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -23,16 +25,18 @@ from propensio.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 #: Places told apart within a block of a text; longer texts are searched block by block.
 PLACE_BITS = 22
-#: Bytes sorted in one suffix array, up to the end of an anchor's stretches.
-SHARD_BYTES = 1 << 22
+#: Bytes sorted in one suffix array, up to the end of an anchor's stretches. Sorting takes about 140 times as much memory.
+SHARD_BYTES = 1 << 20
+#: Kinds of place that an anchor can have in a window, from its end to its start.
+SIDES = 5
 #: Anchors with more different stretches than this don't go to one shard: their windows are counted by hash.
-ANCHOR_STRETCHES = 20_000
+ANCHOR_STRETCHES = 4_000
 #: Ends each stretch in a shard, and never occurs in UTF-8.
 CLOSING = b"\xff"
 
 
 def stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """(first, n, anchor, content): windows first to first + n - 1 of a text have the same anchor.
+    """(first, n, at, anchor, content): windows first to first + n - 1 of a text have the same anchor, ``at`` bytes after first.
 
     ``anchor`` and ``content`` are hashes of the anchor and of all bytes of these windows.
     """
@@ -50,8 +54,8 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
         anchors = (least & np.uint64((2 << PLACE_BITS) - 1)).astype(np.int64)
         first = np.flatnonzero(np.diff(anchors, prepend=-1))
         n = np.diff(first, append=len(anchors))
-        out.append((first + at, n, hashes[anchors[first]], span_hashes(plain, first, first + n + length - 1)))
-    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 4
+        out.append((first + at, n, anchors[first] - first, hashes[anchors[first]], span_hashes(plain, first, first + n + length - 1)))
+    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 5
 
 
 def runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +79,28 @@ def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
     return [twice[a : a + len(t) - length + 1] for a, t in zip(starts, texts)]
 
 
+def may_share_window(texts: list[bytes], anchors: list[int], length: int) -> list[bool]:
+    """Which of these stretches can have a window in common with another, given where in each its anchor starts.
+
+    Equal windows have the anchor at the same place. Wherever that is, they agree on one of a few spans around the anchor
+    that are nearly as long as a window. So a stretch goes if no other has any of its spans.
+    """
+    gram = max(1, length // 6)
+    step = -(-(length - gram + 1) // SIDES)
+    holders: dict[bytes, int] = {}
+    spans = []
+    for i, (text, at) in enumerate(zip(texts, anchors)):
+        own = []
+        for before in range(0, SIDES * step, step):
+            after = max(0, length - gram - before - step + 1)
+            if at >= before and at + gram + after <= len(text):
+                span = text[at - before : at + gram + after] + bytes([before // step])
+                own.append(span)
+                holders[span] = i if holders.setdefault(span, i) == i else -1
+        spans.append(own)
+    return [any(holders[span] == -1 for span in own) for own in spans]
+
+
 def _found(anchor: int, content: int, marked: np.ndarray) -> list[tuple]:
     return [(anchor, content, a, b) for a, b in zip(*(x.tolist() for x in runs(marked)))]
 
@@ -87,28 +113,28 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [stretches(t or b"", length) for t in batch["text"]]
-            first, n, anchor, content = (np.concatenate([x[i].view(np.int64) for x in found]) for i in range(4))
+            first, n, at, anchor, content = (np.concatenate([x[i].view(np.int64) for x in found]) for i in range(5))
             ids = batch["doc_id"].repeat([len(x[0]) for x in found]).to_numpy()
-            yield pd.DataFrame({"doc_id": ids, "first": first, "n": n, "anchor": anchor, "content": content})
+            yield pd.DataFrame({"doc_id": ids, "first": first, "n": n, "at": at, "anchor": anchor, "content": content})
 
-    every = stored(texts.mapInPandas(cut, f"doc_id {kind}, first long, n long, anchor long, content long"), "stretches")
+    every = stored(texts.mapInPandas(cut, f"doc_id {kind}, first long, n long, at int, anchor long, content long"), "stretches")
     common = every.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
     every = stored(every.join(common, "anchor", "left_semi"), "shared-anchors")
-    place = F.struct("doc_id", "first", "n")
+    place = F.struct("doc_id", "first", "n", "at")
     distinct = every.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
     distinct = stored(distinct, "distinct-stretches")
     several = distinct.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
     compared = distinct.join(several, "anchor").select("anchor", "content", "different", "place.*")
-    wanted = compared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "different", "first", "n")).alias("wanted"))
+    wanted = compared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "different", "first", "n", "at")).alias("wanted"))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (w["anchor"], w["content"], w["different"], text[w["first"] : w["first"] + w["n"] + length - 1])
+                (w["anchor"], w["content"], w["different"], w["at"], text[w["first"] : w["first"] + w["n"] + length - 1])
                 for text, some in zip(batch["text"], batch["wanted"])
                 for w in some
             ]
-            yield pd.DataFrame(rows, columns=["anchor", "content", "different", "bytes"])
+            yield pd.DataFrame(rows, columns=["anchor", "content", "different", "at", "bytes"])
 
     def sort_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, own, size = [], [], 0
@@ -117,14 +143,16 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             rows = [x for key, marked in zip(keys, repeated_windows(own, length)) for x in _found(*key, marked)] if own else []
             return pd.DataFrame(rows, columns=["anchor", "content", "from", "to"])
 
-        for batch in batches:
-            for anchor, content, text in zip(batch["anchor"], batch["content"], batch["bytes"]):
-                if size >= SHARD_BYTES and anchor != keys[-1][0]:
-                    yield settled()
-                    keys, own, size = [], [], 0
-                keys.append((anchor, content))
-                own.append(text)
-                size += len(text)
+        pieces = (row for batch in batches for row in zip(batch["anchor"], batch["content"], batch["at"], batch["bytes"]))
+        for anchor, group in groupby(pieces, key=itemgetter(0)):
+            _, contents, places, texts = zip(*group)
+            held = [(c, t) for c, t, shared in zip(contents, texts, may_share_window(texts, places, length)) if shared]
+            keys += [(anchor, c) for c, _ in held]
+            own += [t for _, t in held]
+            size += sum(len(t) for _, t in held)
+            if size >= SHARD_BYTES:
+                yield settled()
+                keys, own, size = [], [], 0
         yield settled()
 
     def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,11 +163,11 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                 yield pd.DataFrame({"anchor": anchor, "content": content, "from": at, "to": at + 1, "window": hashes})
 
     pieces = stored(
-        texts.join(wanted, "doc_id").select("text", "wanted").mapInPandas(fetch, "anchor long, content long, different long, bytes binary"),
+        texts.join(wanted, "doc_id").select("text", "wanted").mapInPandas(fetch, "anchor long, content long, different long, at int, bytes binary"),
         "stretch-bytes",
     )
     marks = "anchor long, content long, from long, to long"
-    few = pieces.where(F.col("different") <= ANCHOR_STRETCHES).select("anchor", "content", "bytes")
+    few = pieces.where(F.col("different") <= ANCHOR_STRETCHES).select("anchor", "content", "at", "bytes")
     sorted_marks = few.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(sort_shards, marks)
     many = pieces.where(F.col("different") > ANCHOR_STRETCHES).mapInPandas(hash_windows, f"{marks}, window long")
     twice = many.groupBy("window").agg(F.count("*").alias("places")).where("places > 1")

@@ -110,18 +110,20 @@ def _coarse_ranges(ranges: list[Range], runs: list[tuple[int, int]]) -> list[int
     return [i for i, r in enumerate(ranges) if r.groups > 1 and r.size * GRAIN * len(usual) > sum(usual)]
 
 
-def _sums(groups: DataFrame, bits: int, within: list[tuple[int, int]]) -> list[Range]:
-    """Sums over the parts of the order that are 2**bits wide, inside the given ranges."""
-    inside = F.lit(False)
-    for low, high in within:
-        inside = inside | F.col("place").between(low, high - 1)
-    rows = groups.where(inside).groupBy(F.shiftright("place", bits).alias("part"))
+def _sums(groups: DataFrame, bits: int, within: list[Range] | None = None) -> list[Range]:
+    """Sums over the parts of the order that are 2**bits wide, all or those inside the given ranges of equal width."""
+    if within is not None:
+        wide = within[0].bits
+        # the ranges that cuts may fall into: thousands at most, however many groups there are
+        parts = groups.sparkSession.createDataFrame([(r.start >> wide,) for r in within], "range long")
+        groups = groups.join(F.broadcast(parts), F.shiftright("place", wide) == F.col("range"), "left_semi")
+    rows = groups.groupBy(F.shiftright("place", bits).alias("part"))
     return [Range(r.part << bits, int(r.size), r.n, bits) for r in rows.agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()]
 
 
 def shard_starts(groups: DataFrame, shards: int) -> list[int]:
     """Places at which shards 1, 2, ... start, for ``groups`` of (place, size), each place once."""
-    ranges = sorted(_sums(groups, ORDER_BITS - FIRST_BITS, [(0, 1 << ORDER_BITS)]))
+    ranges = sorted(_sums(groups, ORDER_BITS - FIRST_BITS))
     if not ranges:
         return []
     while True:
@@ -133,10 +135,7 @@ def shard_starts(groups: DataFrame, shards: int) -> list[int]:
                 return [ranges[first].start for first, _ in runs[1:]]
         finer = []
         for bits in {ranges[i].bits for i in still}:
-            within: list[tuple[int, int]] = []
-            for start in (ranges[i].start for i in still if ranges[i].bits == bits):
-                joined = within.pop()[0] if within and within[-1][1] == start else start
-                within.append((joined, start + (1 << bits)))
+            within = [ranges[i] for i in still if ranges[i].bits == bits]
             finer += _sums(groups, max(0, bits - NEXT_BITS), within)
         split = set(still)
         ranges = sorted([r for i, r in enumerate(ranges) if i not in split] + finer)

@@ -1,4 +1,5 @@
 import hashlib
+import random
 from collections import Counter
 
 import pytest
@@ -34,10 +35,31 @@ def test_matches_counting_every_string(spark, length, stretches, monkeypatch):
 def test_stretches_cover_each_window_once(block, monkeypatch):
     monkeypatch.setattr(byte_spans, "PLACE_BITS", block)
     text = (prose(3, 400) + "ab" * 300).encode()
-    first, n, anchor, content = byte_spans.stretches(text, 60)
+    first, n, at, anchor, content = byte_spans.stretches(text, 60)
     assert [i for a, b in zip(first, n) for i in range(a, a + b)] == list(range(len(text) - 59))
+    # each anchor lies in all windows of its stretch
+    assert (at >= n - 1).all() and (at + 10 <= 60).all()
     assert len(anchor) == len(content) == len(first)
 
 
+def test_stretches_that_share_a_window_are_kept():
+    r = random.Random(4)
+    for length in (24, 31, 200):
+        gram = length // 6
+        for _ in range(300):
+            window = bytes(r.choices(b"abcdef", k=length))
+            at = r.randint(0, length - gram)
+            cut = [r.randint(0, at), r.randint(0, length - gram - at)]
+            texts, places = [window], [at]
+            for _ in range(2):
+                before = bytes(r.choices(b"xyz", k=r.randint(0, 9)))
+                texts.append(before + window + bytes(r.choices(b"uvw", k=r.randint(0, 9))))
+                places.append(len(before) + at)
+            # this one agrees around the anchor only
+            texts.append(window[cut[0] : length - cut[1]].upper())
+            places.append(at - cut[0])
+            assert byte_spans.may_share_window(texts, places, length) == [True, True, True, False]
+
+
 def test_empty(spark):
     assert byte_spans.remove_repeated_bytes(documents(spark, [])).count() == 0

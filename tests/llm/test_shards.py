@@ -59,3 +59,13 @@ def test_few_groups_fill_all_shards(spark):
 
 def test_empty(spark):
     assert shards.balanced_shards(documents(spark, [])).count() == 0
+
+
+def test_several_large_groups_among_many_small_ones(spark):
+    """Cuts may fall into thousands of ranges here."""
+    small = spark.range(60_000).selectExpr("xxhash64(id) & 9223372036854775807 as place", "1000L as size")
+    large = spark.range(5).selectExpr("xxhash64(id, 'large') & 9223372036854775807 as place", "1340000L as size")
+    groups = small.union(large).cache()
+    starts = shards.shard_starts(groups, 24)
+    sizes = groups.groupBy(shards._shard_of(groups["place"], starts)).sum("size").collect()
+    assert len(sizes) == 24 and max(s[1] for s in sizes) < 1.02 * 66_700_000 / 24
