@@ -118,12 +118,13 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             yield pd.DataFrame({"doc_id": ids, "first": first, "n": n, "at": at, "anchor": anchor, "content": content})
 
     every = stored(texts.mapInPandas(cut, f"doc_id {kind}, first long, n long, at int, anchor long, content long"), "stretches")
-    common = every.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
+    # written first, so that Spark can split a frequent anchor in the joins
+    common = stored(every.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor"), "common-anchors")
     every = stored(every.join(common, "anchor", "left_semi"), "shared-anchors")
     place = F.struct("doc_id", "first", "n", "at")
     distinct = every.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
     distinct = stored(distinct, "distinct-stretches")
-    several = distinct.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
+    several = stored(distinct.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1"), "compared-anchors")
     compared = distinct.join(several, "anchor").select("anchor", "content", "different", "place.*")
     wanted = compared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "different", "first", "n", "at")).alias("wanted"))
 
