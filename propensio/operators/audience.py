@@ -78,28 +78,11 @@ def restrict_to_audience(df: DataFrame, audience: DataFrame, dedupe: bool = Fals
     """Keep rows whose ``user_uuid`` is in the audience.
 
     Without ``dedupe`` a user listed k times yields k copies of each row, as the daily job does.
-    """
-    if dedupe:
-        return df.join(audience, df["user_uuid"] == audience["consumer_id"], "left_semi")
-    return with_audience_copies(df, audience).drop("copies")
-
-
-def with_audience_copies(df: DataFrame, audience: DataFrame) -> DataFrame:
-    """Rows of ``df`` in the audience, once for each of the user's audience rows, each with 1 in ``copies``.
-
     Both sides go into the join as they are: an aggregate between shuffle and join would keep adaptive
     execution from splitting a hot user over several tasks.
     """
-    joined = df.join(audience, df["user_uuid"] == audience["consumer_id"], "inner").drop("consumer_id")
-    return joined.withColumn("copies", F.lit(1).cast("bigint"))
-
-
-def expand_copies(df: DataFrame, col: str = "copies") -> DataFrame:
-    """Repeat each row ``col`` times and drop ``col``."""
-    cols = [c for c in df.columns if c != col]
-    return df.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col(col).cast("int"))).alias("_copy")).drop(
-        "_copy"
-    )
+    how = "left_semi" if dedupe else "inner"
+    return df.join(audience, df["user_uuid"] == audience["consumer_id"], how).select(df["*"])
 
 
 def audience_periods(

@@ -9,6 +9,7 @@ built-in column expressions with the parameters inlined as literals.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import math
 import warnings
 from collections.abc import Sequence
@@ -55,6 +56,10 @@ class LinearModel:
                 expr = expr + F.lit(float(w)) * self.scaled(i, F.col(f"`{name}`"))
         return expr
 
+    def digest(self) -> str:
+        """A name for the parameters that is the same in every process."""
+        return hashlib.sha256(repr((self.features, self.train_min, self.train_max, self.weights, self.intercept)).encode()).hexdigest()[:16]
+
     def to_params(self, spark: SparkSession) -> DataFrame:
         """The model in the published parameter layout, one row per input."""
         rows = [

@@ -21,9 +21,12 @@ def engaged(spec: FeatureSpec = DEFAULT_SPEC) -> Column:
 
 
 def scoring_rows_with_outcomes(features: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every day's contacted rows, prepared for a model, with ``engaged`` as judged before missing values are filled."""
+    """Every day's contacted rows, prepared for a model, with ``engaged`` as judged before missing values are filled.
+
+    The number of mails sent stays, too.
+    """
     marked = features.withColumn(ENGAGED, engaged(spec))
-    return scoring_features_all_days(marked, replace(spec, projection=(*spec.projection, ENGAGED)))
+    return scoring_features_all_days(marked, replace(spec, projection=(*spec.projection, ENGAGED, spec.contact_column)))
 
 
 def mature_outcomes(

@@ -78,11 +78,6 @@ def binarize_label(df: DataFrame, col: str = "next_7d_page_views", above: int =
     return df.withColumn(col, F.when(F.col(col) > F.lit(above), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
 
 
-def stamp_run_date(df: DataFrame, run_date: DateLike, name: str = "retrain_date") -> DataFrame:
-    """Add a constant date column."""
-    return df.withColumn(name, F.lit(as_date(run_date)))
-
-
 def replace_infinite_column(df: DataFrame, col: str = "predicted_cv", value: float = 0.0) -> DataFrame:
     """``user_uuid``, ``ds`` and ``col`` with plus or minus infinity replaced by ``value``."""
     return df.select("user_uuid", "ds", replace_infinite(col, value).alias(col))

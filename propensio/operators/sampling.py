@@ -29,11 +29,6 @@ def sample_rows(
     return df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
 
 
-def shuffle_rows(df: DataFrame, seed: int | None = None) -> DataFrame:
-    """Spread rows over partitions at random and order each partition at random; rows are unchanged."""
-    return df.repartition(F.rand(seed)).sortWithinPartitions(F.rand(seed))
-
-
 def _side(u: Column, train_share: float) -> Column:
     return F.when(u < F.lit(float(train_share)), F.lit("train")).otherwise(F.lit("test"))
 

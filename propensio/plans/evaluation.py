@@ -8,16 +8,19 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensio.operators import evaluate as ev
 from propensio.operators import model as mdl
 from propensio.operators import outcomes
-from propensio.operators.prepare import DateLike, as_date
+from propensio.operators.audience import eligible_audience, restrict_to_audience
+from propensio.operators.prepare import DateLike, as_date, scoring_features
+from propensio.operators.ranking import assign_deciles
 from propensio.plans import sql_fragments as sq
-from propensio.plans.defaults import load
-from propensio.plans.jobs import fit_for
+from propensio.plans.defaults import BRAND, MODEL_VERSION, RUN_DATE, load
+from propensio.plans.jobs import fit_split, guarded_split
 from propensio.sources.tables import stabilize
 from propensio.spec import DEFAULT_SPEC, FeatureSpec
 
@@ -48,7 +51,8 @@ def backtest(
     spark = features.sparkSession
 
     def replay(run: dt.date) -> DataFrame:
-        model, _, _ = fit_for(features, run, fraction, spec, random_sample=False, split_keys=["user_uuid", "ds"], solver=solver)
+        split, _ = guarded_split(features, run, fraction, spec, random_sample=False, split_keys=["user_uuid", "ds"])
+        model = fit_split(split, spec, solver)
         day = features.where(F.col("ds") == F.lit(run - dt.timedelta(days=2)))
         rows = outcomes.scoring_rows_with_outcomes(day, spec).where(F.col(outcomes.ENGAGED).isNotNull())
         return mdl.predict(model, rows, keep=["ds", outcomes.ENGAGED, baseline])
@@ -175,3 +179,76 @@ SELECT a.user_uuid, a.ds, count(b.views) AS observed_days, CAST(sum(b.views) AS
 FROM daily a LEFT JOIN daily b ON a.user_uuid = b.user_uuid AND b.ds BETWEEN a.ds + 1 AND a.ds + 7 AND b.views >= 0
 WHERE a.ds <= DATE '2026-10-23' GROUP BY a.user_uuid, a.ds
 """
+
+
+def frequency_response(features: DataFrame, model: mdl.LinearModel, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per number of mails a week, how many users engaged, and how many of equally likely users usually do.
+
+    Users who get more mails also tend to be likelier to engage. So each row is compared with the engaged share of its
+    day and score decile: ``expected_engaged`` sums these shares, and ``response_ratio`` above 1 means more engagement than such users
+    usually show. Deciles are taken over all of a day's rows; those without a known outcome then drop out. Repeated rows count.
+    """
+    rows = outcomes.scoring_rows_with_outcomes(features, spec)
+    scored = stabilize(mdl.predict_fixed(rows, model, ["ds", outcomes.ENGAGED, spec.contact_column]))
+    weekly = F.ceil(F.col(spec.contact_column) * 7 / 30).alias("weekly_mails")
+    known = assign_deciles(scored, by=["ds"]).where(F.col(outcomes.ENGAGED).isNotNull())
+    # a few rows per day from here on
+    groups = known.groupBy("ds", "prob_decile", weekly).agg(F.count("*").alias("rows"), F.count_if(outcomes.ENGAGED).alias("engaged"))
+    alike = Window.partitionBy("ds", "prob_decile")
+    share = F.sum("engaged").over(alike) / F.sum("rows").over(alike)
+    totals = groups.withColumn("expected", F.col("rows") * share).groupBy("weekly_mails").agg(
+        F.sum("rows").alias("evaluated_rows"), F.sum("engaged").alias("engaged_rows"), F.sum("expected").alias("expected_engaged")
+    )
+    return totals.withColumn("response_ratio", F.try_divide("engaged_rows", "expected_engaged"))
+
+
+def mail_frequency_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement by mails a week over the training window's days, against equally likely users."""
+    first, last = RUN_DATE - dt.timedelta(days=39), RUN_DATE - dt.timedelta(days=9)
+    features = load(spark, folder, "user_features").where(F.col("ds").between(F.lit(first), F.lit(last)))
+    return frequency_response(features, mdl.load_published_model(load(spark, folder, "model_params"), MODEL_VERSION))
+
+
+MAIL_FREQUENCY_RESPONSE_SQL = f"""
+WITH raw AS (
+  SELECT *, CASE WHEN next_7d_page_views >= 0 AND next_7d_page_views < 1000 THEN next_7d_page_views > 0 END AS engaged
+  FROM user_features WHERE sends_30d > 0 AND ds BETWEEN DATE '2026-09-23' AND DATE '2026-10-23'
+),
+filled AS (SELECT {sq.filled_columns()}, engaged, sends_30d FROM raw),
+prepared AS (SELECT *, {sq.ratio_columns()} FROM filled),
+numbered AS (SELECT *, row_number() OVER () AS rid, {sq.input_list()} AS x FROM prepared),
+{sq.fixed_weight_scores("numbered", MODEL_VERSION)},
+ranked AS (SELECT ds, engaged, sends_30d, {sq.decile_of(partition="PARTITION BY ds")} AS d FROM scores),
+expected AS (SELECT *, avg(CAST(engaged AS INT)) OVER (PARTITION BY ds, d) AS share FROM ranked WHERE engaged IS NOT NULL)
+SELECT CAST((sends_30d * 7 + 29) // 30 AS BIGINT) AS weekly_mails, count(*) AS evaluated_rows,
+  count(*) FILTER (WHERE engaged) AS engaged_rows, sum(share) AS expected_engaged,
+  count(*) FILTER (WHERE engaged) / nullif(sum(share), 0) AS response_ratio
+FROM expected GROUP BY 1
+"""
+
+
+def calibrated(scores: DataFrame, known: DataFrame, outcome: str = outcomes.ENGAGED) -> DataFrame:
+    """``scores`` with ``calibrated_probability``: how often users with such a ``positive_probability`` engaged in ``known``.
+
+    The correction is the non-decreasing function with the least squared error over ``known``, linear between its scores and constant
+    beyond them (isotonic regression), so it never swaps two users. Without rows in ``known`` it is an error.
+    """
+    counts = known.groupBy("positive_probability", F.col(outcome).cast("double").alias("label")).agg(F.count("*").cast("double").alias("weight"))
+    counts = stabilize(counts)
+    if counts.isEmpty():
+        raise ValueError("no rows with known outcomes to calibrate by")
+    curve = IsotonicRegression(featuresCol="positive_probability", labelCol="label", weightCol="weight", predictionCol="calibrated_probability")
+    return curve.fit(counts).transform(scores)
+
+
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoring day's probabilities, corrected by a week of scores whose outcomes are known."""
+    features = load(spark, folder, "user_features")
+    model = mdl.load_published_model(load(spark, folder, "model_params"), MODEL_VERSION)
+    week = F.col("ds").between(F.lit(RUN_DATE - dt.timedelta(days=15)), F.lit(RUN_DATE - dt.timedelta(days=9)))
+    past = outcomes.scoring_rows_with_outcomes(features.where(week)).where(F.col(outcomes.ENGAGED).isNotNull())
+    dimensions = (load(spark, folder, name) for name in ("dim_user", "dim_subscriber_history", "dim_rested_sub_history"))
+    today = mdl.predict_fixed(scoring_features(features, RUN_DATE), model, ["user_uuid", "ds"])
+    today = restrict_to_audience(today, eligible_audience(*dimensions, BRAND), dedupe=True)
+    known = mdl.predict_fixed(past, model, [outcomes.ENGAGED])
+    return calibrated(today.select("user_uuid", "ds", "positive_probability"), known)

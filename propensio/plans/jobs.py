@@ -8,12 +8,16 @@ writing nothing further: an empty scoring day, an unusable training set or a mis
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +35,7 @@ from propensio.sources.tables import (
     stabilize,
     write_coefficients,
     write_partitions,
+    write_scores,
 )
 from propensio.spec import DEFAULT_SPEC, SCORE_SCHEMA, FeatureSpec
 
@@ -63,7 +68,7 @@ class BackfillResult:
     skipped: list[dt.date] = field(default_factory=list)
 
 
-def fit_for(
+def guarded_split(
     features: DataFrame,
     run_date: prep.DateLike,
     fraction: float = 0.01,
@@ -72,27 +77,121 @@ def fit_for(
     split_keys: list[str] | None = None,
     seed: int = 2019,
     contacted_only: bool = False,
-    solver: dict[str, float] | None = None,
-    classifier: Estimator | None = None,
-) -> tuple[PipelineModel, DataFrame, Row]:
-    """Training set, split, guard and fit for ``run_date``; nothing is stored (see ``retrain``).
+) -> tuple[DataFrame, Row]:
+    """The training set for ``run_date``, split, materialised and checked: unusable rows raise before anything is fitted.
 
-    Returns the model, the split rows with ``_finite`` telling which have finite inputs, and the guard's counts.
+    Returns the rows, with ``_finite`` telling which have finite inputs, and the guard's counts.
     """
     rows = build_training_set(features, prep.as_date(run_date), fraction, spec, contacted_only, random_sample)
     split = smp.split_train_test(rows, seed=seed, keys=split_keys)
     split = stabilize(split.withColumn("_finite", prep.all_inputs_finite(spec)))
-    train = split.where(F.col("split") == "train")
-    guard = smp.training_guard(train, F.col("_finite"), spec.label).first()
+    guard = smp.training_guard(split.where(F.col("split") == "train"), F.col("_finite"), spec.label).first()
     if not guard["ok"]:
         raise TrainingGuardError(
             f"training rows unusable: {guard['fit_rows']} fit rows, "
             f"{guard['positives']} positives, {guard['negatives']} negatives"
         )
-    fit = train.where("_finite").drop("split", "_finite")
+    return split, guard
+
+
+def fit_split(
+    split: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, solver: dict[str, float] | None = None, classifier: Estimator | None = None
+) -> PipelineModel:
+    """Fit on the train side's finite rows: the logistic regression with ``solver`` settings, or else ``classifier``."""
+    fit = split.where((F.col("split") == "train") & F.col("_finite")).drop("split", "_finite")
     if classifier is None:
-        return mdl.fit_logistic(fit, spec, **(solver or {})), split, guard
-    return mdl.fit_pipeline(fit, classifier, spec), split, guard
+        return mdl.fit_logistic(fit, spec, **(solver or {}))
+    return mdl.fit_pipeline(fit, classifier, spec)
+
+
+def publish(
+    spark: SparkSession, model: PipelineModel, run_date: dt.date, model_root: str, coefficient_target: str
+) -> tuple[str, DataFrame | None]:
+    """Save a fitted model as a new version and log a linear model's coefficients; returns both.
+
+    The version is registered last, so that a run that fails before leaves the previous version current.
+    """
+    saved, coefs = store.save_files(spark, model, model_root, run_date), None
+    if isinstance(model.stages[-1], LogisticRegressionModel):
+        coefs = mdl.coefficient_table(mdl.linear_model_from_pipeline(model), spark, run_date)
+        write_coefficients(coefs, coefficient_target)
+    store.register(spark, model_root, saved)
+    return saved.version, coefs
+
+
+@dataclass(frozen=True)
+class Candidate:
+    """A way to train: the logistic regression with ``solver`` settings, or else ``classifier``, on all or contacted users."""
+
+    name: str
+    contacted_only: bool = False
+    solver: dict[str, float] | None = None
+    classifier: Estimator | None = None
+
+
+def retrain_best(
+    features: DataFrame,
+    run_date: prep.DateLike,
+    candidates: Sequence[Candidate],
+    model_root: str,
+    coefficient_target: str,
+    fraction: float = 1.0,
+    spec: FeatureSpec = DEFAULT_SPEC,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Fit every candidate for ``run_date``, judge all on the same held-out contacted users, and publish the best.
+
+    The best has the greatest area under the ROC curve; of equal ones, the first in the list. One row per
+    candidate: ``candidate``, ``test_rows``, ``positives``, both areas, and ``published``. Unusable training rows of any candidate
+    stop the run before the first fit. The split is by a hash of user and day, so no candidate has seen a test row. Up to ``parallelism``
+    candidates are fitted at a time.
+    """
+    run, spark = prep.as_date(run_date), features.sparkSession
+    kinds = {True, *(c.contacted_only for c in candidates)}
+    splits = {k: guarded_split(features, run, fraction, spec, False, ["user_uuid", "ds"], contacted_only=k)[0] for k in kinds}
+    fit = inheritable_thread_target(spark)(lambda c: fit_split(splits[c.contacted_only], spec, c.solver, c.classifier))
+    with ThreadPoolExecutor(parallelism) as pool:
+        models = list(pool.map(fit, candidates))
+    test = splits[True].where((F.col("split") == "test") & F.col("_finite"))
+    scored = [mdl.predict(m, test, keep=[spec.label]).withColumn("candidate", F.lit(c.name)) for c, m in zip(candidates, models)]
+    scored = stabilize(reduce(DataFrame.unionByName, scored))
+    counts = scored.groupBy("candidate").agg(F.count("*").alias("test_rows"), F.count_if(F.col(spec.label) == 1).alias("positives"))
+    areas = {r["candidate"]: r for r in ev.binary_metrics(scored, "positive_probability", spec.label, by=["candidate"]).join(counts, "candidate").collect()}
+    if not areas:
+        raise TrainingGuardError("no held-out contacted users to judge candidates by")
+    roc = [areas[c.name]["area_under_roc"] or 0.0 for c in candidates]
+    best = roc.index(max(roc))
+    publish(spark, models[best], run, model_root, coefficient_target)
+    rows = [
+        (c.name, areas[c.name]["test_rows"], areas[c.name]["positives"], areas[c.name]["area_under_roc"], areas[c.name]["area_under_pr"], i == best)
+        for i, c in enumerate(candidates)
+    ]
+    schema = "candidate string, test_rows long, positives long, area_under_roc double, area_under_pr double, published boolean"
+    return spark.createDataFrame(rows, schema)
+
+
+def roll_out(
+    features: DataFrame,
+    audience: DataFrame,
+    model: mdl.LinearModel,
+    run_dates: Sequence[prep.DateLike],
+    score_target: str,
+    coefficient_target: str,
+    spec: FeatureSpec = DEFAULT_SPEC,
+) -> None:
+    """Bring a model version to the stored tables: rescore the days of ``run_dates`` and log its coefficients.
+
+    Only these days and the version's training date are replaced, so a repeated rollout gives the same tables. If any of the days has no
+    rows to score, nothing is written. Targets are paths or names of catalog tables.
+    """
+    days = [prep.as_date(r) - dt.timedelta(days=2) for r in run_dates]
+    rows = prep.scoring_features_all_days(features.where(F.col("ds").isin(*days)), spec)
+    scored = stabilize(scored_members(rows, audience, model))
+    empty = set(days) - {r["ds"] for r in scored.select("ds").distinct().collect()}
+    if empty:
+        raise EmptyPartitionError(f"no rows to score on {', '.join(map(str, sorted(empty)))}")
+    write_scores(rank_scored(scored, by_day=True), score_target)
+    write_coefficients(mdl.coefficient_table(model, features.sparkSession), coefficient_target)
 
 
 def retrain(
@@ -123,9 +222,8 @@ def retrain(
     """
     run = prep.as_date(run_date)
     spark = features.sparkSession
-    model, split, guard = fit_for(
-        features, run, fraction, spec, random_sample, split_keys, seed, contacted_only, solver, classifier
-    )
+    split, guard = guarded_split(features, run, fraction, spec, random_sample, split_keys, seed, contacted_only)
+    model = fit_split(split, spec, solver, classifier)
     test = split.where((F.col("split") == "test") & F.col("_finite"))
     scored = mdl.predict(model, test, keep=[spec.label, baseline])
     m = ev.binary_metrics(scored, "positive_probability", spec.label).first()
@@ -141,14 +239,8 @@ def retrain(
         "fit_rows": int(guard["fit_rows"]),
         "test_rows": int(test.count()),
     }
-    saved = store.save_files(spark, model, model_root, run)
-    coefs = None
-    if isinstance(model.stages[-1], LogisticRegressionModel):
-        coefs = mdl.coefficient_table(mdl.linear_model_from_pipeline(model), spark, run)
-        write_coefficients(coefs, coefficient_target)
-    # last, so that a run that fails before leaves the previous version current
-    store.register(spark, model_root, saved)
-    return RetrainResult(saved.version, metrics, counts, coefs)
+    version, coefs = publish(spark, model, run, model_root, coefficient_target)
+    return RetrainResult(version, metrics, counts, coefs)
 
 
 def score_and_write(
@@ -163,16 +255,16 @@ def score_and_write(
 ) -> int:
     """Score day ``run_date - 2`` and replace that day's partition of the score table; returns the rows.
 
-    The scored rows (one per stored scoring row, with audience copies) are materialised once: the decile
+    The scored rows are materialised once: the decile
     thresholds and the written rows both read them. An empty day raises and writes nothing.
     """
     rows = prep.scoring_features(features, run_date, spec)
     scored = stabilize(scored_members(rows, audience, model, dedupe))
-    total = scored.agg(F.sum("copies")).first()[0] or 0
+    total = scored.count()
     if total == 0:
         raise EmptyPartitionError(f"no rows to score for run date {run_date}")
     write_partitions(rank_scored(scored), target, "ds", files=files, schema=SCORE_SCHEMA, reject_empty=False)
-    return int(total)
+    return total
 
 
 def score_day_job(
@@ -270,7 +362,7 @@ def backfill_scores(
     spark = features.sparkSession
     lo, hi = prep.as_date(start), prep.as_date(end)
     days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    name = (model.version or str(hash(model))) if isinstance(model, mdl.LinearModel) else model.uid
+    name = (model.version or model.digest()) if isinstance(model, mdl.LinearModel) else model.uid
     done = _ledger_days(spark, ledger, name)
     result = BackfillResult(skipped=[d for d in days if d in done])
     todo = [d for d in days if d not in done]
@@ -278,7 +370,7 @@ def backfill_scores(
     for batch in batches:
         rows = prep.scoring_features_all_days(features.where(F.col("ds").isin(*batch)), spec)
         scored = stabilize(scored_members(rows, audience, model))
-        per_day = {r["ds"]: int(r["n"]) for r in scored.groupBy("ds").agg(F.sum("copies").alias("n")).collect()}
+        per_day = {r["ds"]: r["count"] for r in scored.groupBy("ds").count().collect()}
         if per_day:
             write_partitions(rank_scored(scored, by_day=True), target, "ds", schema=SCORE_SCHEMA, reject_empty=False)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

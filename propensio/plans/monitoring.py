@@ -14,7 +14,7 @@ from propensio.operators.drift import input_drift
 from propensio.operators.prepare import scoring_features
 from propensio.operators.ranking import decile_thresholds
 from propensio.plans import sql_fragments as sq
-from propensio.plans.defaults import BRAND, MODEL_VERSION, RUN_DATE, load
+from propensio.plans.defaults import BRAND, MODEL_VERSION, PREVIOUS_VERSION, RUN_DATE, load
 from propensio.plans.scoring import score_day
 from propensio.plans.training import TRAINING_SET_CTE
 from propensio.plans.training_set import build_training_set
@@ -25,7 +25,6 @@ LIFT_RUN_DATE = dt.date(2026, 10, 25)
 # Two consecutive scoring days: the day before the latest one, and the latest one.
 STABILITY_RUN_DATES = (dt.date(2026, 10, 31), dt.date(2026, 11, 1))
 SHARE_FLOOR = 1e-6
-PREVIOUS_VERSION = "v20260912"
 
 
 def decile_lift(scores: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +17,10 @@ from propensio.plans import sql_fragments as sq
 from propensio.operators.audience import eligible_audience
 from propensio.plans import jobs
 from propensio.plans.daily import SCORE_DAY_FIXED_WEIGHTS_SQL
-from propensio.plans.defaults import BRAND, MODEL_VERSION, RUN_DATE, load
+from propensio.plans.defaults import BRAND, MODEL_VERSION, PREVIOUS_VERSION, RUN_DATE, load
 from propensio.plans.modeling import fit_rows
 from propensio.sources import models as store
-from propensio.sources.tables import fresh_location, read_partitioned
+from propensio.sources.tables import fresh_location, read_partitioned, stabilize
 from propensio.spec import COEFFICIENT_SCHEMA, SCORE_SCHEMA
 
 BACKFILL_START = dt.date(2026, 9, 1)
@@ -104,6 +105,27 @@ def publish_model_version(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.linear_model_from_pipeline(loaded, version, RUN_DATE).to_params(spark)
 
 
+def retrain_best_candidate(spark: SparkSession, folder: str) -> DataFrame:
+    """Two logistic regressions and a random forest, judged on the same held-out mailed users; the best is published."""
+    root = fresh_location(spark, "candidates")
+    candidates = [
+        jobs.Candidate("logistic"),
+        jobs.Candidate("logistic_contacted", contacted_only=True),
+        jobs.Candidate("random_forest", classifier=mdl.random_forest()),
+    ]
+    return jobs.retrain_best(load(spark, folder, "user_features"), RUN_DATE, candidates, f"{root}/models", f"{root}/coefficients")
+
+
+def roll_out_model_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Three days scored with the previous version in a new catalog table, then two of them with the current one."""
+    name = os.path.basename(fresh_location(spark, "rollout")).replace("-", "_")
+    features, audience = load(spark, folder, "user_features"), stabilize(eligible_audience(*_dims(spark, folder), BRAND))
+    runs = [RUN_DATE - dt.timedelta(days=i) for i in (2, 1, 0)]
+    for version, dates in ((PREVIOUS_VERSION, runs), (MODEL_VERSION, runs[1:])):
+        jobs.roll_out(features, audience, _published(spark, folder, version), dates, f"{name}_scores", f"{name}_coefficients")
+    return read_partitioned(spark, f"{name}_scores", SCORE_SCHEMA)
+
+
 def write_coefficient_history(spark: SparkSession, folder: str) -> DataFrame:
     """Log two published versions' coefficients, rewrite the second, and read the history back."""
     target = f"{fresh_location(spark, 'coefficients')}/history"
@@ -120,14 +142,14 @@ FROM model_params WHERE model_version IN ('v20260912', 'v20261010')
 
 
 
-def _per_day_scores_sql(where: str) -> str:
+def _per_day_scores_sql(where: str, version: str = MODEL_VERSION) -> str:
     """Score-table rows of the days matching ``where``, each day ranked on its own."""
     return f"""
 WITH {sq.prepared_rows(where)},
 {sq.audience_rows()},
 matched AS (SELECT p.* FROM prepared p JOIN audience a ON p.user_uuid = a.consumer_id),
 numbered AS (SELECT *, row_number() OVER () AS rid, {sq.input_list()} AS x FROM matched),
-{sq.fixed_weight_scores("numbered", MODEL_VERSION)}
+{sq.fixed_weight_scores("numbered", version)}
 SELECT user_uuid, nine_block_segment, total_purchases_30d, total_gp_30d, next_7d_page_views,
   CASE WHEN positive_probability > 0.5 THEN 1.0 ELSE 0.0 END AS prediction, positive_probability,
   {sq.decile_of(partition="PARTITION BY ds")} AS prob_decile, ds
@@ -138,3 +160,8 @@ FROM scores
 SCORE_DAY_JOB_SQL = SCORE_DAY_FIXED_WEIGHTS_SQL
 RERUN_SCORE_DAY_SQL = _per_day_scores_sql("sends_30d > 0 AND ds IN (DATE '2026-10-29', DATE '2026-10-30')")
 BACKFILL_SCORES_SQL = _per_day_scores_sql("sends_30d > 0 AND ds BETWEEN DATE '2026-09-01' AND DATE '2026-10-30'")
+ROLL_OUT_MODEL_TABLES_SQL = f"""
+SELECT * FROM ({_per_day_scores_sql("sends_30d > 0 AND ds = DATE '2026-10-28'", PREVIOUS_VERSION)})
+UNION ALL
+SELECT * FROM ({_per_day_scores_sql("sends_30d > 0 AND ds IN (DATE '2026-10-29', DATE '2026-10-30')")})
+"""

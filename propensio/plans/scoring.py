@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensio.operators.audience import expand_copies, with_audience_copies
+from propensio.operators.audience import restrict_to_audience
 from propensio.operators.model import LinearModel, predict, predict_fixed
 from propensio.operators.prepare import DateLike, scoring_features, scoring_features_all_days
 from propensio.operators.ranking import assign_deciles
@@ -17,7 +17,7 @@ from propensio.spec import DEFAULT_SPEC, SCORE_SCHEMA, SEGMENT, FeatureSpec
 
 Scorer = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-# Columns carried through scoring: the score table's inputs plus the audience copy count.
+# Columns carried through scoring: the score table's inputs.
 CARRIED: tuple[str, ...] = ("user_uuid", SEGMENT, "total_purchases_30d", "total_gp_30d", "next_7d_page_views", "ds")
 
 
@@ -34,17 +34,12 @@ def scored_members(
     model: LinearModel | PipelineModel,
     dedupe: bool = False,
 ) -> DataFrame:
-    """Prepared rows of audience users with their scores; ``copies`` says how many rows each stands for.
+    """Prepared rows of audience users with their scores.
 
-    Without ``dedupe`` a user listed k times in the audience gives k rows, with it one.
+    Without ``dedupe`` a user listed k times in the audience gives k copies of each row, with it one. A score needs its own
+    row only, so rows are scored first and the join moves a few narrow columns instead of every model input.
     """
-    scorer = scorer_for(model)
-    if dedupe:
-        members = rows.join(audience, rows["user_uuid"] == audience["consumer_id"], "left_semi")
-        members = members.withColumn("copies", F.lit(1).cast("bigint"))
-    else:
-        members = with_audience_copies(rows, audience)
-    return scorer(members, [*CARRIED, "copies"])
+    return restrict_to_audience(scorer_for(model)(rows, CARRIED), audience, dedupe)
 
 
 def project_scores(df: DataFrame) -> DataFrame:
@@ -53,12 +48,11 @@ def project_scores(df: DataFrame) -> DataFrame:
 
 
 def rank_scored(scored: DataFrame, by_day: bool = False) -> DataFrame:
-    """Deciles over the scored rows, each weighed by its copies, then the copies written out in full.
+    """The score table: the scored rows with their deciles, ranked over all rows or within each day.
 
     ``scored`` is read twice (thresholds, then rows); materialise it when it is expensive to recompute.
     """
-    ranked = assign_deciles(scored, "positive_probability", by=["ds"] if by_day else [], weight="copies")
-    return project_scores(expand_copies(ranked))
+    return project_scores(assign_deciles(scored, "positive_probability", by=["ds"] if by_day else []))
 
 
 def score_prepared(

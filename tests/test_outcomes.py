@@ -1,23 +1,24 @@
 """Replayed retrains, outcomes from later snapshots and curve areas of many days at once."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from propensio.operators import evaluate as ev
 from propensio.operators.model import linear_model_from_pipeline
-from propensio.operators.outcomes import mature_outcomes
+from propensio.operators.outcomes import ENGAGED, mature_outcomes
 from propensio.plans.defaults import load
-from propensio.plans.evaluation import backtest
-from propensio.plans.jobs import TrainingGuardError, fit_for
+from propensio.plans.evaluation import backtest, calibrated
+from propensio.plans.jobs import TrainingGuardError, fit_split, guarded_split
 
 RUN = dt.date(2026, 10, 18)
 
 
 def _weights(features):
-    model, _, _ = fit_for(features, RUN, 1.0, random_sample=False, split_keys=["user_uuid", "ds"], solver={"max_iter": 5})
-    return linear_model_from_pipeline(model)
+    split, _ = guarded_split(features, RUN, 1.0, random_sample=False, split_keys=["user_uuid", "ds"])
+    return linear_model_from_pipeline(fit_split(split, solver={"max_iter": 5}))
 
 
 @pytest.mark.filterwarnings("ignore:the fit has not converged")
@@ -54,3 +55,30 @@ def test_outcomes_tell_missing_days_from_days_without_views(spark):
     df = spark.createDataFrame(rows + rows[:4], "user_uuid string, ds date, load_ts timestamp, page_views_1d long")
     got = {(r[0], (r[1] - day).days): (r[2], r[3]) for r in mature_outcomes(df, day + dt.timedelta(days=14)).collect()}
     assert got == {("a", 0): (2, 5), ("a", 1): (2, 100), ("a", 2): (1, 100), ("a", 3): (1, 100), ("a", 4): (1, 100), ("A", 0): (0, None)}
+
+
+def _least_squares(points):
+    """The non-decreasing fit at each distinct score, by pooling neighbours that are out of order."""
+    pools = []
+    for score in sorted({s for s, _ in points}):
+        hits = [h for s, h in points if s == score]
+        pools.append([sum(hits), len(hits), [score]])
+        while len(pools) > 1 and pools[-2][0] / pools[-2][1] >= pools[-1][0] / pools[-1][1]:
+            hit, n, scores = pools.pop()
+            pools[-1] = [pools[-1][0] + hit, pools[-1][1] + n, pools[-1][2] + scores]
+    return {s: hit / n for hit, n, scores in pools for s in scores}
+
+
+def test_calibration_is_the_least_squares_rise(spark):
+    r = random.Random(2)
+    points = [(s := r.randrange(40) / 40, r.random() < 0.2 + s / 2) for _ in range(400)]
+    known = spark.createDataFrame(points, f"positive_probability double, {ENGAGED} boolean")
+    fit = _least_squares(points)
+    scores = sorted(fit)
+    asked = [*scores, -1.0, 2.0, (scores[3] + scores[4]) / 2]
+    want = [fit[s] for s in scores] + [fit[scores[0]], fit[scores[-1]], (fit[scores[3]] + fit[scores[4]]) / 2]
+    rows = calibrated(spark.createDataFrame([(s,) for s in asked], "positive_probability double"), known).collect()
+    got = {r["positive_probability"]: r["calibrated_probability"] for r in rows}
+    assert [got[s] for s in asked] == pytest.approx(want)
+    with pytest.raises(ValueError, match="calibrate"):
+        calibrated(known, known.limit(0))

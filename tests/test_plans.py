@@ -1,6 +1,10 @@
 """Physical-plan properties that matter at scale, checked on the executed plans."""
 
+from propensio.operators.model import load_published_model
 from propensio.plans import daily, training
+from propensio.plans.defaults import MODEL_VERSION, load
+from propensio.plans.scoring import scored_members
+from propensio.spec import SCORE_COLUMNS
 
 
 def _plan(df) -> str:
@@ -57,3 +61,13 @@ def test_each_query_scans_the_snapshots_once(spark, sf0001, monkeypatch):
         scans.clear()
         scans.append(query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().count("parquet"))
         assert sum(scans) == tables, query.__name__
+
+
+def test_scores_join_the_audience_without_the_model_inputs(spark, sf0001):
+    model = load_published_model(load(spark, sf0001, "model_params"), MODEL_VERSION)
+    scored = scored_members(daily.scoring_features(spark, sf0001), daily.eligible_audience(spark, sf0001), model)
+    node = scored._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    moved = node.left().output()
+    assert {moved.apply(i).name() for i in range(moved.size())} <= {*SCORE_COLUMNS, "raw_margin"}
