@@ -1,8 +1,12 @@
 """Merkle trees over the paragraphs and sections of documents.
 
-A paragraph ends at a line feed and a section holds eight paragraphs. The digest of a paragraph is a leaf, that of
-a section covers its leaves, and the root covers the sections. Equal roots mean equal texts; where roots differ,
+A paragraph ends at a line feed and a section holds eight paragraphs. The leaves are short pieces of a paragraph, cut
+where the words say so, not at fixed places, so an insertion changes the pieces around it only. The digest of a paragraph covers
+its pieces, that of a section its paragraphs, and the root covers the sections. Equal roots mean equal texts; where roots differ,
 only sections with differing digests need a look to find the edited paragraphs.
+
+A fingerprint is the root and a sketch of the leaves: the smallest of their hashes. Two fingerprints alone tell how
+much of their texts is alike.
 """
 
 from __future__ import annotations
@@ -14,8 +18,13 @@ from pyspark.sql.window import Window
 from propensio.operators.ordering import count_below
 
 SECTION = 8
-#: Characters of the pieces by which differing paragraphs are compared.
-PIECE = 8
+#: A piece ends after a word that ends in one of a few frequent letters or a mark, or else after so many characters.
+LONGEST_PIECE = 32
+PIECE = rf"[^\n]{{1,{LONGEST_PIECE}}}?(?:[adeghinouy\p{{P}}]\s|$)|[^\n]{{1,{LONGEST_PIECE}}}"
+#: Leaf hashes in a fingerprint at most. It has 64 hexadecimal digits for the root, then eight for the number of leaves and for each hash.
+SKETCH = 96
+#: Likeness of different texts with the same leaves, such as sentences in another order.
+REORDERED = 0.999
 
 
 def tree(text: Column) -> Column:
@@ -41,17 +50,46 @@ def edited_paragraphs(a: Column, b: Column) -> Column:
     )
 
 
-def pieces(text: Column) -> Column:
-    """Distinct hashes of the short pieces of a text's paragraphs, each paragraph cut from its start."""
-    found = F.regexp_extract_all(text, F.lit(f"[^\\n]{{1,{PIECE}}}"), F.lit(0))
-    return F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))
+def _once(value: Column, use) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def sketch(text: Column) -> Column:
+    """How many different leaves a text has (``number``), and the smallest of their hashes (``least``)."""
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    leaves = F.array_sort(F.array_distinct(F.transform(pieces, lambda p: F.shiftrightunsigned(F.xxhash64(p), 32))))
+    return _once(leaves, lambda x: F.struct(F.size(x).cast("long").alias("number"), F.slice(x, 1, SKETCH).alias("least")))
+
+
+def fingerprint(root: Column, sketch: Column) -> Column:
+    """A tree's root and a text's sketch as one string."""
+    numbers = F.concat(F.array(sketch["number"]), sketch["least"])
+    return F.concat(root, F.array_join(F.transform(numbers, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
+
+
+def read_sketch(fingerprint: Column) -> Column:
+    """The sketch that a fingerprint holds."""
+    digits = F.regexp_extract_all(F.substring(fingerprint, 65, 8 * SKETCH + 8), F.lit(".{8}"), F.lit(0))
+    numbers = F.transform(digits, lambda d: F.conv(d, 16, 10).cast("long"))
+    return _once(numbers, lambda x: F.struct(x[0].alias("number"), F.slice(x, 2, SKETCH).alias("least")))
+
+
+def likeness(a: Column, b: Column, same: Column) -> Column:
+    """How alike two texts are by their sketches: 1 if they are the ``same``, else the share of common leaves in the text that has more.
+
+    Exact up to ``SKETCH`` different leaves. With more, the smallest hashes of both are a random sample of the leaves.
+    """
+    def share(x: Column) -> Column:
+        common = x["shared"] * (a["number"] + b["number"]) / F.greatest(x["sampled"] + x["shared"], F.lit(1))
+        return F.least(common / F.greatest(a["number"], b["number"], F.lit(1)), F.lit(REORDERED))
 
+    def compared(sample: Column) -> Column:
+        both = F.array_intersect(F.array_intersect(sample, a["least"]), b["least"])
+        return F.struct(F.size(sample).alias("sampled"), F.size(both).alias("shared"))
 
-def likeness(root_a: Column, pieces_a: Column, root_b: Column, pieces_b: Column) -> Column:
-    """1 for equal roots, else the share of pieces that both texts have, below 1."""
-    larger = F.greatest(F.size(pieces_a), F.size(pieces_b), F.lit(1))
-    shared = F.size(F.array_intersect(pieces_a, pieces_b)) / (larger + F.lit(1))
-    return F.when(root_a == root_b, F.lit(1.0)).otherwise(shared)
+    sample = F.slice(F.array_sort(F.array_union(a["least"], b["least"])), 1, SKETCH)
+    return F.when(same, F.lit(1.0)).otherwise(_once(_once(sample, compared), share))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -89,32 +127,34 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def half_edits(docs: DataFrame) -> DataFrame:
     """Each document against a version whose last half is replaced by the start of the next document.
 
-    Columns: doc_id, n_chars (code points), edited_sha256, fingerprint and edited_fingerprint (roots), near_edited
-    and near_next (likeness of the document to its edited version and to the next document, from 0 to 1) and
+    Columns: doc_id, n_chars (code points), edited_sha256, fingerprint and edited_fingerprint, near_edited
+    and near_next (likeness of the document's fingerprint to that of its edited version and of the next document, from 0 to 1) and
     edited_paragraphs. The last floor(n_chars / 2) code points are replaced by as many of the next document, by
-    ascending doc_id, or by all it has. A single document is followed by itself. Of rows that share a doc_id,
+    ascending doc_id (whole numbers), or by all it has. A single document is followed by itself. Of rows that share a doc_id,
     each follows the other.
     """
     half = F.floor(F.col("n_chars") / 2).cast("int")
     texts = with_next(docs).withColumn("n_chars", F.char_length("text").cast("long"))
     kept = F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int"))
     texts = texts.withColumn("edited", F.concat(kept, F.substring("next_text", F.lit(1), half)))
-    roots = texts.select(
+    # columns first: an expression in place of a tree would be computed again for each use
+    trees = texts.select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
         tree(F.col("text")).alias("own"),
         tree(F.col("edited")).alias("other"),
         tree(F.col("next_text"))["root"].alias("next_root"),
-        *[pieces(F.col(c)).alias(f"{c}_pieces") for c in ("text", "edited", "next_text")],
+        *[sketch(F.col(c)).alias(f"{c}_sketch") for c in ("text", "edited", "next_text")],
     )
-    return roots.select(
+    own, other = F.col("text_sketch"), F.col("edited_sketch")
+    return trees.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        F.col("own.root").alias("fingerprint"),
-        F.col("other.root").alias("edited_fingerprint"),
-        likeness(F.col("own.root"), F.col("text_pieces"), F.col("other.root"), F.col("edited_pieces")).alias("near_edited"),
-        likeness(F.col("own.root"), F.col("text_pieces"), F.col("next_root"), F.col("next_text_pieces")).alias("near_next"),
+        fingerprint(F.col("own.root"), own).alias("fingerprint"),
+        fingerprint(F.col("other.root"), other).alias("edited_fingerprint"),
+        likeness(own, other, F.col("own.root") == F.col("other.root")).alias("near_edited"),
+        likeness(own, F.col("next_text_sketch"), F.col("own.root") == F.col("next_root")).alias("near_next"),
         edited_paragraphs(F.col("own"), F.col("other")).alias("edited_paragraphs"),
     )

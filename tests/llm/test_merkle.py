@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,25 @@ def test_single_and_no_document(spark):
     assert merkle.half_edits(documents(spark, [])).count() == 0
 
 
+def _leaves(text):
+    """The pieces between places where a word ends in a frequent letter or a mark."""
+    return {p for line in text.split("\n") for p in re.findall(r"[^\n]{1,32}?(?:[adeghinouy!-/:-@\[-`{-~]\s|$)|[^\n]{1,32}", line)}
+
+
+def test_likeness_follows_from_two_fingerprints(spark):
+    long, short = prose(7, 3000), prose(8, 80)
+    pairs = [(short, "x" + short), (short, short[:200] + " new" + short[200:]), (short, prose(9, 80)), (long, "x" + long), (long, long[:9000] + prose(10, 1300)), (short, ""), ("", "")]
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "i int, a string, b string")
+    prints = df.select("i", *[merkle.fingerprint(merkle.tree(F.col(c))["root"], merkle.sketch(F.col(c))).alias(c) for c in "ab"])
+    read = prints.select("i", (F.col("a") == F.col("b")).alias("same"), *[merkle.read_sketch(F.col(c)).alias(c) for c in "ab"])
+    got = {r["i"]: r["near"] for r in read.select("i", merkle.likeness(F.col("a"), F.col("b"), F.col("same")).alias("near")).collect()}
+    for i, (a, b) in enumerate(pairs):
+        x, y = _leaves(a), _leaves(b)
+        want = 1 if a == b else min(len(x & y) / max(len(x), len(y)), 0.999)
+        assert abs(got[i] - want) < (1e-9 if max(len(x), len(y)) < 48 else 0.15), i
+    assert got[0] > 0.9 and got[1] > 0.85 and got[2] < 0.1 and got[3] > 0.95
+
+
 def test_root_tells_where_line_feeds_are(spark):
     df = spark.createDataFrame([("a\nb",), ("ab",), ("a\nb\n",), ("",)], "text string")
     assert df.select(merkle.tree(F.col("text"))["root"]).distinct().count() == 4
