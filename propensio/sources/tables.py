@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,16 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
     return {name: scan_table(spark, table_path(folder, name), "parquet") for name in names}
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows of ``schema`` while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints; jobs keep their intermediate tables there.
 
