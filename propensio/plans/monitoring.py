@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensio.operators import model as mdl
-from propensio.operators.audience import eligible_audience
+from propensio.operators import outcomes
+from propensio.operators.audience import eligible_audience, restrict_to_audience
 from propensio.operators.drift import input_drift
 from propensio.operators.prepare import scoring_features
-from propensio.operators.ranking import decile_thresholds
+from propensio.operators.ranking import assign_deciles, decile_thresholds
 from propensio.plans import sql_fragments as sq
 from propensio.plans.defaults import BRAND, MODEL_VERSION, PREVIOUS_VERSION, RUN_DATE, load
 from propensio.plans.scoring import score_day
 from propensio.plans.training import TRAINING_SET_CTE
 from propensio.plans.training_set import build_training_set
+from propensio.sources.tables import stabilize
 from propensio.spec import DEFAULT_SPEC
 
 # A scoring day whose following week lies inside the snapshot range, so its outcomes are complete.
@@ -28,16 +30,21 @@ SHARE_FLOOR = 1e-6
 
 
 def decile_lift(scores: DataFrame) -> DataFrame:
-    """Per decile: rows, rows that engaged in the next 7 days, their share, and lift over the whole day."""
-    engaged = (F.col("next_7d_page_views") > 0).cast("bigint")
-    per = scores.groupBy("prob_decile").agg(F.count(F.lit(1)).alias("rows"), F.sum(engaged).alias("engaged_rows"))
+    """Per decile: rows, rows that engaged in the next 7 days, their share, and lift over the whole day.
+
+    ``engaged`` is null where the outcome is unknown. Such rows count in ``rows`` only, not in the shares.
+    """
+    per = scores.groupBy("prob_decile").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("engaged").alias("known_rows"), F.count_if("engaged").alias("engaged_rows")
+    )
     day = Window.partitionBy()
-    rate = F.col("engaged_rows") / F.col("rows")
-    overall = F.sum("engaged_rows").over(day) / F.sum("rows").over(day)
+    rate = F.try_divide("engaged_rows", "known_rows")
+    overall = F.try_divide(F.sum("engaged_rows").over(day), F.sum("known_rows").over(day))
     return per.select(
         "prob_decile",
-        F.col("rows").cast("bigint"),
-        F.col("engaged_rows").cast("bigint"),
+        "rows",
+        "known_rows",
+        "engaged_rows",
         rate.alias("engagement_rate"),
         F.when(overall > 0, rate / overall).alias("lift"),
     )
@@ -47,31 +54,38 @@ def decile_engagement_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Realised engagement per decile of a past scoring day, scored with the published model.
 
     The day is 2026-10-23 (run date 2026-10-25): its next seven days are loaded, so the outcome counts
-    are complete and the deciles can be checked against what users actually did.
+    are complete and the deciles can be checked against what users actually did. All users of the day are ranked, also
+    those whose outcome is missing or implausible.
     """
     audience = eligible_audience(
         load(spark, folder, "dim_user"), load(spark, folder, "dim_subscriber_history"),
         load(spark, folder, "dim_rested_sub_history"), BRAND,
     )
     model = mdl.load_published_model(load(spark, folder, "model_params"), MODEL_VERSION)
-    return decile_lift(score_day(load(spark, folder, "user_features"), audience, model, LIFT_RUN_DATE))
+    day = load(spark, folder, "user_features").where(F.col("ds") == F.lit(LIFT_RUN_DATE - dt.timedelta(days=2)))
+    scored = mdl.predict_fixed(outcomes.scoring_rows_with_outcomes(day), model, ["user_uuid", outcomes.ENGAGED])
+    return decile_lift(assign_deciles(stabilize(restrict_to_audience(scored, audience))))
 
 
 DECILE_ENGAGEMENT_LIFT_SQL = f"""
-WITH {sq.prepared_rows("ds = DATE '2026-10-23' AND sends_30d > 0")},
+WITH raw AS (
+  SELECT *, CASE WHEN next_7d_page_views >= 0 AND next_7d_page_views < 1000 THEN next_7d_page_views > 0 END AS engaged
+  FROM user_features WHERE ds = DATE '2026-10-23' AND sends_30d > 0
+),
+filled AS (SELECT {sq.filled_columns()}, engaged FROM raw),
+prepared AS (SELECT *, {sq.ratio_columns()} FROM filled),
 {sq.audience_rows()},
 matched AS (SELECT p.* FROM prepared p JOIN audience a ON p.user_uuid = a.consumer_id),
 numbered AS (SELECT *, row_number() OVER () AS rid, {sq.input_list()} AS x FROM matched),
 {sq.fixed_weight_scores("numbered", MODEL_VERSION)},
-ranked AS (SELECT next_7d_page_views, {sq.decile_of()} AS prob_decile FROM scores),
+ranked AS (SELECT engaged, {sq.decile_of()} AS prob_decile FROM scores),
 per AS (
-  SELECT prob_decile, count(*) AS rows, sum(CASE WHEN next_7d_page_views > 0 THEN 1 ELSE 0 END) AS engaged_rows
+  SELECT prob_decile, count(*) AS rows, count(engaged) AS known_rows, count(*) FILTER (WHERE engaged) AS engaged_rows
   FROM ranked GROUP BY prob_decile
 )
-SELECT prob_decile, CAST(rows AS BIGINT) AS rows, CAST(engaged_rows AS BIGINT) AS engaged_rows,
-  engaged_rows / rows AS engagement_rate,
+SELECT *, engaged_rows / nullif(known_rows, 0) AS engagement_rate,
   CASE WHEN sum(engaged_rows) OVER () > 0
-       THEN (engaged_rows / rows) / (sum(engaged_rows) OVER () / sum(rows) OVER ()) END AS lift
+       THEN (engaged_rows / nullif(known_rows, 0)) / (sum(engaged_rows) OVER () / sum(known_rows) OVER ()) END AS lift
 FROM per
 """
 

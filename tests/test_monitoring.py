@@ -23,8 +23,9 @@ def test_population_stability_uses_reference_cut_points(spark):
 
 
 def test_decile_lift(spark):
-    rows = [(0, 0), (0, 1), (9, 1), (9, 1), (5, 0)]
-    df = spark.createDataFrame(rows, "prob_decile long, next_7d_page_views long")
+    rows = [(0, False), (0, True), (9, True), (9, True), (5, False), (5, None), (4, None)]
+    df = spark.createDataFrame(rows, "prob_decile long, engaged boolean")
     got = {r["prob_decile"]: r for r in decile_lift(df).collect()}
     assert got[9]["engagement_rate"] == 1.0 and got[9]["lift"] == pytest.approx(1.0 / 0.6)
-    assert got[5]["engaged_rows"] == 0 and got[0]["rows"] == 2
+    assert (got[5]["rows"], got[5]["known_rows"], got[5]["engagement_rate"]) == (2, 1, 0.0)
+    assert got[4]["rows"] == 1 and got[4]["engagement_rate"] is None
