@@ -1,11 +1,11 @@
-"""Delete later copies of repeated runs of lines, found as intervals of a suffix array over line ids.
-
-Every line position starts a suffix of its document. Prefix doubling names the suffixes by their first 1, 2, 4 ...
-lines: the name at twice the depth is made from two names of the depth before, so no text is compared after the
-first round. Suffixes that share a name at depth ``min_lines`` form an interval whose longest common prefix has
-at least that many lines. A longer repeated run is a chain of such intervals, one line apart, so the doubling can
-stop there: deeper names would not change which lines are repeated. Shallower intervals count where their lines
-hold ``min_words`` words, as a long passage often is a single line.
+"""Delete later copies of repeated runs of lines.
+
+Every line position starts a suffix of its document. Prefix doubling names the suffixes by their first 1, 2, ...
+lines, up to ``min_lines``: the name of a longer run is made from two names of shorter ones, so no text is compared
+after the first round. Suffixes that share a name have at least that many lines in common. A longer repeated run
+is a chain of such suffixes, one line apart, so deeper names would not change which lines are repeated, and the doubling stops
+there. Shorter runs count where their lines hold ``min_words`` words, as a long passage often is a single line. Names have
+128 bits, so that no text goes because of a chance collision, even among 10^12 lines.
 """
 
 from __future__ import annotations
@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from propensio.llm.storage import stored
 
 
+def _name(*parts: Column) -> Column:
+    """A name of 128 bits for the values ``parts``, from two hashes with different seeds."""
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit("second"), *parts).alias("b"))
+
+
 def suffix_names(hashes: Column, depth: int) -> Column:
     """Name of each run of ``depth`` lines, by its place in the array ``hashes`` of single lines' names."""
     names, known = hashes, 1
     while known < depth:
         step = min(known, depth - known)
         size = F.greatest(F.size(names) - step, F.lit(0))
-        pairs = F.zip_with(F.slice(names, 1, size), F.slice(names, 1 + step, size), lambda a, b: F.xxhash64(a, b))
+        pairs = F.zip_with(F.slice(names, 1, size), F.slice(names, 1 + step, size), lambda a, b: _name(a, b))
         names, known = pairs, known + step
     return names
 
@@ -46,14 +51,15 @@ def later_copies(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     lines = docs.select("doc_id", F.split(F.col("text"), "\n", -1).alias("lines"))
     named = lines.select(
         "doc_id",
-        F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+        F.transform("lines", lambda line: _name(line)).alias("hashes"),
         F.transform("lines", lambda line: F.regexp_count(line, F.lit(r"\S+"))).alias("words"),
     )
     every = F.concat(*[_suffixes(depth, min_lines, min_words) for depth in range(1, min_lines + 1)])
     suffixes = stored(named.select("doc_id", F.inline(every)), "suffixes")
     place = F.struct("doc_id", "start")
-    intervals = suffixes.groupBy("n", "name").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    later = suffixes.join(intervals, ["n", "name"]).where(place > F.col("first"))
+    shared = suffixes.groupBy("n", "name").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
+    # written first, so that the join shuffles both sides itself and can split a very frequent line
+    later = suffixes.join(stored(shared, "shared-runs"), ["n", "name"]).where(place > F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
 
 
