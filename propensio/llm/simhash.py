@@ -109,7 +109,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     named = distinct.join(groups, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first").alias("component_id")
     )
-    return own.join(named, "fingerprint").select(
+    # written first, so that the join shuffles both sides itself and can split a very frequent fingerprint
+    return own.join(stored(named, "fingerprint-groups"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
