@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import re
@@ -20,6 +21,8 @@ from propensio.llm.storage import read_bytes, write_bytes
 BETWEEN = gzip.compress(b"", mtime=0)
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
+#: Says that a revisit was told by its payload's digest.
+SAME_DIGEST = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Compressed bytes read at a time.
 PIECE = 1 << 13
 #: Records passed on at a time by a reader.
@@ -35,18 +38,22 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One record as a compressed member; a revisit names the page that holds the payload instead of it."""
+def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """One record as a compressed member; a revisit names the page that holds the payload instead of it.
+
+    ``date`` is a time in UTC, such as 2026-11-01T02:00:00Z.
+    """
     revisit = refers_to is not None
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\s\x00-\x1f]+", "%20", url or ""),
         "WARC-Payload-Digest": f"sha1:{digest(payload)}",
         "Payload-Length": str(len(payload)),
     }
     if revisit:
-        headers |= {"WARC-Refers-To": f"<urn:page:{refers_to}>"}
+        headers |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": SAME_DIGEST}
     body = b"" if revisit else payload
     headers["Content-Length"] = str(len(body))
     head = "".join(f"{k}: {v}\r\n" for k, v in headers.items())
@@ -191,13 +198,15 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
         yield bad, len(data), why
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, date: dt.datetime | None = None) -> None:
     """Write one record for each row of ``pages`` (page_id, url, html) to archives at ``path``.
 
     Of the pages with equal payloads the one with the largest page_id is a response, the others are revisits
     that refer to it. Null pages have an empty payload, and null addresses an empty one. Only ids and digests
     are compared, and the payloads meet the outcome by page_id, so one page with very many copies is no burden.
+    All records carry ``date``, when the pages were fetched (with its time zone), or else the time of this call.
     """
+    fetched = (date or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     own = pages.select("page_id", "url", payload.alias("payload"))
     digests = own.select("page_id", F.sha1("payload").alias("digest"))
@@ -206,7 +215,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     @F.pandas_udf("binary")
     def packed(ids: pd.Series, urls: pd.Series, payloads: pd.Series, refer: pd.Series) -> pd.Series:
-        return pd.Series([record(i, u, p, r and int(r)) for i, u, p, r in zip(ids, urls, payloads, refer)], dtype=object)
+        return pd.Series([record(i, u, p, r and int(r), fetched) for i, u, p, r in zip(ids, urls, payloads, refer)], dtype=object)
 
     joined = own.join(revisits, "page_id", "left")
     # as text, an id keeps all its digits where a column with nulls would become floating point

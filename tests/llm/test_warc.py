@@ -4,6 +4,8 @@ import random
 from propensio.llm import warc
 from propensio.sources.tables import fresh_location
 
+DATE = "2026-11-01T02:00:00Z"
+
 
 def test_round_trip_with_revisits(spark):
     pages = [(i, f"http://host/{i} \n?", h) for i, h in enumerate([None, "", "a", "b", "a", "a", "é\r\n\r\nWARC/1.1\r\n", "b", "x" * 200_000, "unique"])]
@@ -25,7 +27,7 @@ def test_round_trip_with_revisits(spark):
 
 
 def test_salvage_recovers_all_records_but_the_damaged(spark):
-    own = [warc.record(i, "u", random.Random(i).randbytes(500), None) for i in range(6)]
+    own = [warc.record(i, "u", random.Random(i).randbytes(500), None, DATE) for i in range(6)]
     plain = gzip.decompress(own[5])
     cut = own[1][:60] + own[1][70:]
     data = b"junk" + own[0] + warc.BETWEEN + cut + own[2] + own[3][:100] + own[4] + plain + plain.replace(b"sha1:", b"sha1:X") + own[0][:-30]
@@ -46,8 +48,8 @@ def ids_and_gaps(data):
 def test_salvage_of_members_that_hold_several_records():
     # made up for the test, and damaged on purpose
     bodies = [random.Random(i).randbytes(30_000) for i in range(3)]
-    plain = [gzip.decompress(warc.record(i, "u", b, None)) for i, b in enumerate(bodies)]
-    other = warc.record(3, "u", b"next member", None)
+    plain = [gzip.decompress(warc.record(i, "u", b, None, DATE)) for i, b in enumerate(bodies)]
+    other = warc.record(3, "u", b"next member", None, DATE)
     altered = plain[1].replace(bodies[1][:9], b"otherwise")
     for level in (0, 6):
         whole = gzip.compress(b"".join(plain), level)
@@ -68,3 +70,9 @@ def test_empty(spark):
     path = fresh_location(spark, "warc")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert warc.read_archives(spark, path).count() == 0
+
+
+def test_headers_that_other_readers_need():
+    own, copy = (next(warc.salvage(warc.record(2, "u", b"text", refers, DATE)))[2].headers for refers in (None, 1))
+    assert own["warc-date"] == copy["warc-date"] == DATE
+    assert copy["warc-profile"].endswith("/revisit/identical-payload-digest") and "warc-profile" not in own
