@@ -18,6 +18,8 @@ from pyspark.sql.window import Window
 from propensio.operators.ordering import count_below
 
 SECTION = 8
+#: Text in one range of doc_id, about.
+RANGE_BYTES = 128 << 20
 #: A piece ends after a word that ends in one of a few frequent letters or a mark, or else after so many characters.
 LONGEST_PIECE = 32
 PIECE = rf"[^\n]{{1,{LONGEST_PIECE}}}?(?:[adeghinouy\p{{P}}]\s|$)|[^\n]{{1,{LONGEST_PIECE}}}"
@@ -96,13 +98,14 @@ def with_next(docs: DataFrame) -> DataFrame:
     """(doc_id, text, next_text): each document with the one that follows by doc_id, the first after the last.
 
     Documents are dealt into ranges of doc_id, and the first of each range also goes to the range before, so no
-    window spans more than one range. Null texts count as empty.
+    window spans more than one range. The number of ranges follows the bytes of text. Null texts count as empty.
     """
     spark = docs.sparkSession
     own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
     shares = [i / parts for i in range(1, parts)]
-    row = own.agg(F.percentile_approx("doc_id", shares, 10 * parts).alias("cuts")).first()
+    row = own.agg(F.percentile_approx("doc_id", shares, min(10 * parts, 1_000_000)).alias("cuts")).first()
     cuts = sorted(set(row.cuts or []))
     part = count_below(F.array(*map(F.lit, cuts)), F.col("doc_id"), len(cuts)) if cuts else F.lit(0)
     dealt = own.withColumn("part", part.cast("int"))
