@@ -1,7 +1,7 @@
 """The propensity model: feature vector, min-max scaling, elastic-net logistic regression, scoring.
 
-Fitting uses stock ``pyspark.ml`` stages, whose solvers aggregate gradients across executors; only the
-41 weights, the intercept and the scaler bounds ever reach the driver. A model can also be given as a
+Fits sum what they need of the rows across executors; only weights, scaler bounds, trees and such sums
+ever reach the driver. A model can also be given as a
 published parameter table (bounds, weights, intercept), in which case scoring is a single projection of
 built-in column expressions with the parameters inlined as literals.
 """
@@ -12,12 +12,15 @@ import datetime as dt
 import hashlib
 import math
 import warnings
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,10 +97,16 @@ def load_published_model(params: DataFrame, version: str, spec: FeatureSpec = DE
     )
 
 
+def is_linear(model: PipelineModel | LinearModel) -> bool:
+    return isinstance(model, LinearModel) or isinstance(model.stages[-1], LogisticRegressionModel)
+
+
 def linear_model_from_pipeline(
-    model: PipelineModel, version: str | None = None, trained_on: dt.date | None = None
+    model: PipelineModel | LinearModel, version: str | None = None, trained_on: dt.date | None = None
 ) -> LinearModel:
-    """Read a fitted assembler, scaler and logistic regression back as plain numbers."""
+    """A linear model in plain numbers, read from a fitted assembler, scaler and logistic regression if it isn't yet."""
+    if isinstance(model, LinearModel):
+        return replace(model, version=version or model.version, trained_on=trained_on or model.trained_on)
     assembler, scaler, classifier = model.stages[0], model.stages[1], model.stages[-1]
     return LinearModel(
         features=tuple(assembler.getInputCols()),
@@ -223,54 +232,31 @@ def scale_min_max(train: DataFrame, df: DataFrame, spec: FeatureSpec = DEFAULT_S
     return df.crossJoin(F.broadcast(packed)).withColumn(out, scaled_array("_bounds", spec)).drop("_bounds")
 
 
-def logistic_regression(
-    max_iter: int = 1000, reg: float = 0.001, l1_ratio: float = 0.7, tol: float = 1e-9, label: str = "next_7d_page_views"
-) -> LogisticRegression:
-    """Binomial elastic-net logistic regression on the scaled vector; intercept and standardization on.
-
-    The objective is the mean log-loss plus ``reg * (l1_ratio * |w*sigma|_1 + (1 - l1_ratio)/2 * |w*sigma|^2)``
-    with ``sigma`` the inputs' standard deviations. Min-max scaled inputs with long tails make it badly
-    conditioned: a budget of 100 iterations stops several percent away from the minimiser, so the solver
-    runs to a tight tolerance instead (a few hundred iterations, each one distributed pass).
-    """
-    return LogisticRegression(
-        featuresCol=SCALED,
-        labelCol=label,
-        maxIter=max_iter,
-        regParam=reg,
-        elasticNetParam=l1_ratio,
-        tol=tol,
-        family="binomial",
-        fitIntercept=True,
-        standardization=True,
-    )
-
-
 def random_forest(trees: int = 100, max_depth: int = 9, seed: int = 2019, label: str = "next_7d_page_views") -> RandomForestClassifier:
     """Random forest on the same scaled vector, seeded."""
     return RandomForestClassifier(featuresCol=SCALED, labelCol=label, numTrees=trees, maxDepth=max_depth, seed=seed)
 
 
-def fit_pipeline(
-    train: DataFrame, classifier, spec: FeatureSpec = DEFAULT_SPEC, rows_per_partition: int | None = 1_000_000
-) -> PipelineModel:
-    """Fit assembler, min-max scaler and classifier as one unit on the training rows.
+def fit_partitions(rows: int, cores: int) -> int:
+    """How many tasks read ``rows`` in each pass of a fit: one per core if each gets 10,000 rows or more, and at most a million rows each.
+
+    More tasks than cores cost a forest its speed, as each sends the counts of all open nodes.
+    """
+    return max(1, min(cores, math.ceil(rows / 10_000)), math.ceil(rows / 1_000_000))
+
 
-    Iterative solvers make one or more distributed passes per iteration, and each pass pays a fixed
-    cost per task. With ``rows_per_partition`` the rows are first spread over about one partition per
-    that many rows (never more partitions than they have), so a small training set is not split into
-    many tiny tasks on every iteration while a large one keeps its parallelism.
-    The prepared rows are materialised once before fitting (see ``stabilize``).
+def _fit_input(train: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Model inputs and label, spread evenly and materialised, since every pass of a fit reads them.
     """
-    label = spec.label
-    rows = train.withColumn(label, F.col(label).cast("double"))
-    if rows_per_partition:
-        target = max(1, math.ceil(rows.count() / rows_per_partition))
-        if target < rows.rdd.getNumPartitions():
-            rows = rows.repartition(target)
-    # Every solver pass ships the rows' lineage with its tasks; materialising the rows once keeps that
-    # lineage short (and lets a lost executor's share be re-read instead of recomputed).
-    rows = stabilize(rows)
+    rows = train.select(*[f"`{c}`" for c in spec.model_inputs], F.col(f"`{spec.label}`").cast("double").alias(spec.label))
+    target = fit_partitions(rows.count(), train.sparkSession.sparkContext.defaultParallelism)
+    if target != rows.rdd.getNumPartitions():
+        rows = rows.repartition(target)
+    return stabilize(rows)
+
+
+def fit_pipeline(train: DataFrame, classifier, spec: FeatureSpec = DEFAULT_SPEC) -> PipelineModel:
+    """Fit assembler, min-max scaler and classifier as one unit on the training rows."""
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(spec.model_inputs), outputCol=FEATURES, handleInvalid="error"),
@@ -278,19 +264,100 @@ def fit_pipeline(
             classifier,
         ]
     )
-    return pipeline.fit(rows)
+    return pipeline.fit(_fit_input(train, spec))
+
+
+def _loss_terms(rows: DataFrame, mean: np.ndarray, std: np.ndarray, theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log-loss of ``theta`` summed over ``rows``, with its gradient and Hessian. The last column is the label, the last weight the intercept."""
+    size = len(theta)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 + size + size * size)
+        for batch in batches:
+            values = batch.to_numpy(dtype=float)
+            x, y = np.ones((len(values), size)), values[:, -1]
+            x[:, :-1] = (values[:, :-1] - mean) / std
+            margin = x @ theta
+            p = 1.0 / (1.0 + np.exp(-np.clip(margin, -700, 700)))
+            total[0] += (np.logaddexp(0.0, margin) - y * margin).sum()
+            total[1 : 1 + size] += x.T @ (p - y)
+            total[1 + size :] += (x.T @ (x * (p * (1.0 - p))[:, None])).ravel()
+        yield pd.DataFrame({"terms": [total]})
 
+    # a number per pair of inputs from each task, added in the same order every time
+    sums = sum(np.array(r["terms"]) for r in rows.mapInPandas(partial, "terms array<double>").collect())
+    return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
 
-def fit_logistic(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, **kwargs) -> PipelineModel:
-    """Fit the default model: scaler plus elastic-net logistic regression.
 
-    Warns if the solver used up its iterations, as the weights may then be off the minimiser.
+def _penalised_step(theta: np.ndarray, grad: np.ndarray, hess: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> tuple[np.ndarray, float]:
+    """The step to the minimum of the loss's quadratic model plus the penalty, and how much it gains.
+
+    Coordinate descent finds which weights are zero and the signs of the others; with these given, the minimum is a linear system.
+    """
+    new, slope = theta.copy(), grad.copy()
+    for _ in range(1000):
+        largest = 0.0
+        for j in range(len(theta)):
+            curve = max(hess[j, j], 1e-12)
+            pull = curve * new[j] - slope[j]
+            value = np.sign(pull) * max(abs(pull) - l1[j], 0.0) / (curve + l2[j])
+            if value != new[j]:
+                slope += hess[:, j] * (value - new[j])
+                largest = max(largest, abs(value - new[j]))
+                new[j] = value
+        if largest < 1e-10:
+            break
+        free = (new != 0) | (l1 == 0)
+        system = hess[np.ix_(free, free)] + np.diag(l2[free])
+        exact = np.zeros(len(theta))
+        exact[free] = np.linalg.lstsq(system, (hess @ theta - grad - l1 * np.sign(new))[free])[0]
+        if np.all((np.sign(exact) == np.sign(new)) | (l1 == 0)):
+            new, slope = exact, grad + hess @ (exact - theta)
+    step = new - theta
+    change = grad @ step + step @ hess @ step / 2 + l1 @ (abs(new) - abs(theta)) + l2 @ (new**2 - theta**2) / 2
+    return step, -change
+
+
+def fit_logistic(
+    train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, max_iter: int = 1000, reg: float = 0.001, l1_ratio: float = 0.7, tol: float = 1e-9
+) -> LinearModel:
+    """Fit the default model: min-max scaler plus binomial elastic-net logistic regression with an intercept.
+
+    The objective is the mean log-loss plus ``reg * (l1_ratio * |w*sigma|_1 + (1 - l1_ratio)/2 * |w*sigma|^2)``
+    with ``sigma`` the inputs' standard deviations. Inputs with long tails make it badly conditioned, so that solvers which use
+    gradients alone need over a thousand passes over the rows. Newton's method needs about ten: each pass sums the gradient and the
+    second derivatives where the rows are, and only these sums, a number per pair of inputs, reach the driver. A step that
+    raises the objective is halved. It ends when a step gains less than ``tol`` of the objective. Warns if
+    ``max_iter`` passes were not enough, as the weights may then be off the minimiser.
     """
-    classifier = logistic_regression(label=spec.label, **kwargs)
-    model = fit_pipeline(train, classifier, spec)
-    if model.stages[-1].summary.totalIterations >= classifier.getMaxIter():
-        warnings.warn(f"the fit has not converged after {classifier.getMaxIter()} iterations", stacklevel=2)
-    return model
+    rows = _fit_input(train, spec)
+    metrics = Summarizer.metrics("count", "min", "max", "mean", "std").summary(F.col(FEATURES))
+    found = assemble_features(rows, spec).select(metrics.alias("s")).first()["s"]
+    low, high, mean, std = (found[k].toArray() for k in ("min", "max", "mean", "std"))
+    varies = (high > low) & (std > 0)
+    used = rows.select(*[c for c, v in zip(spec.model_inputs, varies) if v], spec.label)
+    # the intercept comes last and is free of the penalty
+    l1, l2 = (np.append(np.full(varies.sum(), reg * share), 0.0) for share in (l1_ratio, 1.0 - l1_ratio))
+    theta = np.zeros(len(l1))
+    start, step, least = theta, theta, math.inf
+    for _ in range(max_iter):
+        loss, grad, hess = (t / found["count"] for t in _loss_terms(used, mean[varies], std[varies], theta))
+        value = loss + l1 @ abs(theta) + l2 @ theta**2 / 2
+        if value > least:
+            step = step / 2
+            theta = start + step
+            continue
+        start, least = theta, value
+        step, gain = _penalised_step(theta, grad, hess, l1, l2)
+        theta = start + step
+        if gain <= tol * value:
+            break
+    else:
+        warnings.warn(f"the fit has not converged after {max_iter} iterations", stacklevel=2)
+    weights, span = np.zeros(len(varies)), np.where(varies, high - low, 1.0)
+    weights[varies] = theta[:-1] * (span / np.where(varies, std, 1.0))[varies]
+    intercept = theta[-1] - weights @ ((mean - low) / span)
+    return LinearModel(spec.model_inputs, tuple(low.tolist()), tuple(high.tolist()), tuple(weights.tolist()), float(intercept))
 
 
 def fit_random_forest(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, **kwargs) -> PipelineModel:
@@ -298,14 +365,14 @@ def fit_random_forest(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, **kwar
     return fit_pipeline(train, random_forest(label=spec.label, **kwargs), spec)
 
 
-def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """Apply a fitted pipeline; add ``positive_probability`` and ``prediction`` and drop the vectors.
+def predict(model: PipelineModel | LinearModel, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """Apply a fitted model; add ``positive_probability`` and ``prediction`` and drop the vectors.
 
     Logistic models score through their closed form, which skips inputs of zero weight: multiplied out, an
     infinite value of such an input would make the probability NaN.
     """
     cols = list(keep) if keep is not None else df.columns
-    if isinstance(model.stages[-1], LogisticRegressionModel):
+    if is_linear(model):
         return predict_fixed(df, linear_model_from_pipeline(model), cols).drop("raw_margin")
     out = model.transform(df)
     return out.select(

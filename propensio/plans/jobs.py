@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,7 +95,7 @@ def guarded_split(
 
 def fit_split(
     split: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, solver: dict[str, float] | None = None, classifier: Estimator | None = None
-) -> PipelineModel:
+) -> PipelineModel | mdl.LinearModel:
     """Fit on the train side's finite rows: the logistic regression with ``solver`` settings, or else ``classifier``."""
     fit = split.where((F.col("split") == "train") & F.col("_finite")).drop("split", "_finite")
     if classifier is None:
@@ -105,14 +104,14 @@ def fit_split(
 
 
 def publish(
-    spark: SparkSession, model: PipelineModel, run_date: dt.date, model_root: str, coefficient_target: str
+    spark: SparkSession, model: PipelineModel | mdl.LinearModel, run_date: dt.date, model_root: str, coefficient_target: str
 ) -> tuple[str, DataFrame | None]:
     """Save a fitted model as a new version and log a linear model's coefficients; returns both.
 
     The version is registered last, so that a run that fails before leaves the previous version current.
     """
     saved, coefs = store.save_files(spark, model, model_root, run_date), None
-    if isinstance(model.stages[-1], LogisticRegressionModel):
+    if mdl.is_linear(model):
         coefs = mdl.coefficient_table(mdl.linear_model_from_pipeline(model), spark, run_date)
         write_coefficients(coefs, coefficient_target)
     store.register(spark, model_root, saved)
@@ -215,7 +214,7 @@ def retrain(
     Besides the model's two holdout areas, the ROC area of the single input ``baseline`` on the same
     test rows is reported, so a model that does no better than one raw count is easy to spot.
     ``contacted_only`` trains on contacted users alone, as scoring does. ``solver`` overrides settings of
-    ``logistic_regression``: ``max_iter``, ``reg``, ``l1_ratio`` and ``tol``. A ``classifier``, such as
+    ``model.fit_logistic``: ``max_iter``, ``reg``, ``l1_ratio`` and ``tol``. A ``classifier``, such as
     ``model.random_forest()``, takes the place of the logistic regression; only linear models log coefficients.
     The split rows are materialised once, cutting lineage, because the guard, the fit and the
     evaluation all read them; they are a sample of the window, so this stays small.

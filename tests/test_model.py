@@ -1,3 +1,5 @@
+import warnings
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +55,29 @@ def test_fit_meets_optimality_conditions(spark, fitted):
     assert np.all(w[sigma == 0] == 0)
 
 
+def test_fit_needs_few_passes(fitted):
+    fit, model = fitted
+    with warnings.catch_warnings():
+        warnings.simplefilter("error")
+        few = mdl.fit_logistic(fit, max_iter=30)
+    assert np.allclose(few.weights, mdl.linear_model_from_pipeline(model).weights, atol=1e-6)
+
+
+def test_fit_with_constant_inputs_and_without_penalty(spark):
+    spec = FeatureSpec(raw_features=("a", "b"), model_ratios=())
+    rows = [(float(a), 3.0, int(a % 3 == 0 or a > 6)) for a in range(10)]
+    model = mdl.fit_logistic(spark.createDataFrame(rows, f"a double, b double, {spec.label} long"), spec, reg=0.0)
+    p = [1 / (1 + np.exp(-(model.intercept + model.weights[0] * a / 9))) for a, _, _ in rows]
+    assert model.weights[1] == 0.0
+    assert abs(sum(p) - sum(y for *_, y in rows)) < 1e-6
+    assert abs(sum(a * (q - y) for (a, _, y), q in zip(rows, p))) < 1e-5
+
+
+@pytest.mark.parametrize("rows, cores, tasks", [(0, 12, 1), (15_000, 12, 2), (600_000, 12, 12), (6_000_000, 12, 12), (35_000_000, 12, 35)])
+def test_a_fit_uses_every_core(rows, cores, tasks):
+    assert mdl.fit_partitions(rows, cores) == tasks
+
+
 def test_published_parameters_round_trip(spark, sf0001):
     params = spark.read.parquet(f"{sf0001}/model_params.parquet")
     linear = mdl.load_published_model(params, "v20261010")
