@@ -14,6 +14,7 @@ import math
 import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -233,8 +234,11 @@ def scale_min_max(train: DataFrame, df: DataFrame, spec: FeatureSpec = DEFAULT_S
 
 
 def random_forest(trees: int = 100, max_depth: int = 9, seed: int = 2019, label: str = "next_7d_page_views") -> RandomForestClassifier:
-    """Random forest on the same scaled vector, seeded."""
-    return RandomForestClassifier(featuresCol=SCALED, labelCol=label, numTrees=trees, maxDepth=max_depth, seed=seed)
+    """Random forest on the same scaled vector, seeded.
+
+    Each row's place in every tree is kept between levels. The forest is the same as without, but no tree is walked anew for each level.
+    """
+    return RandomForestClassifier(featuresCol=SCALED, labelCol=label, numTrees=trees, maxDepth=max_depth, seed=seed, cacheNodeIds=True)
 
 
 def fit_partitions(rows: int, cores: int) -> int:
@@ -245,13 +249,18 @@ def fit_partitions(rows: int, cores: int) -> int:
     return max(1, min(cores, math.ceil(rows / 10_000)), math.ceil(rows / 1_000_000))
 
 
-def _fit_input(train: DataFrame, spec: FeatureSpec) -> DataFrame:
+def _fit_input(train: DataFrame, spec: FeatureSpec, sort: bool = False) -> DataFrame:
     """Model inputs and label, spread evenly and materialised, since every pass of a fit reads them.
+
+    With ``sort``, each task has rows of similar size one after another. They mostly fall into the same nodes of a tree, whose
+    counts then stay in the processor's cache.
     """
     rows = train.select(*[f"`{c}`" for c in spec.model_inputs], F.col(f"`{spec.label}`").cast("double").alias(spec.label))
     target = fit_partitions(rows.count(), train.sparkSession.sparkContext.defaultParallelism)
     if target != rows.rdd.getNumPartitions():
         rows = rows.repartition(target)
+    if sort:
+        rows = rows.sortWithinPartitions(reduce(Column.__add__, [F.log1p(F.abs(f"`{c}`")) for c in spec.model_inputs]))
     return stabilize(rows)
 
 
@@ -264,7 +273,7 @@ def fit_pipeline(train: DataFrame, classifier, spec: FeatureSpec = DEFAULT_SPEC)
             classifier,
         ]
     )
-    return pipeline.fit(_fit_input(train, spec))
+    return pipeline.fit(_fit_input(train, spec, sort=True))
 
 
 def _loss_terms(rows: DataFrame, mean: np.ndarray, std: np.ndarray, theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
