@@ -6,13 +6,18 @@ import datetime as dt
 import uuid
 import warnings
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensio.sources.tables import read_or_empty, scan_table, write_partitions
+from propensio.sources import tables
+from propensio.sources.tables import read_or_empty, scan_table
 from propensio.spec import PLACEHOLDER_UUID
 
+# copies are stored by day like their targets, so no row has to be shuffled to be put back
+write_partitions = partial(tables.write_partitions, grouped=True)
+
 COPY_SCHEMA = "target string, copy string, status string, recorded_at timestamp"
 ERASED_SCHEMA = "table_name string, ds date, erased_rows long, kept_rows long"
 
@@ -30,11 +35,11 @@ def closed_accounts(users: DataFrame) -> DataFrame:
 
 
 def _rows_by_day(table: DataFrame, closed: DataFrame) -> dict[dt.date, tuple[int, int]]:
-    """Per day, how many rows are of ``closed`` users and how many are not. Rows are counted per user before the join."""
-    users = table.groupBy("ds", plain_id("user_uuid").alias("closed_id")).agg(F.count("*").alias("rows"))
-    known = users.join(closed.withColumn("gone", F.lit(True)), "closed_id", "left")
-    gone = F.sum(F.when(F.col("gone"), F.col("rows")).otherwise(0))
-    return {r["ds"]: (r["gone"], r["rows"] - r["gone"]) for r in known.groupBy("ds").agg(gone.alias("gone"), F.sum("rows").alias("rows")).collect()}
+    """Per day, how many rows are of ``closed`` users and how many are not."""
+    ids = table.select("ds", plain_id("user_uuid").alias("closed_id"))
+    known = ids.join(closed.withColumn("gone", F.lit(True)), "closed_id", "left")
+    counts = known.groupBy("ds").agg(F.count("gone").alias("gone"), F.count("*").alias("rows"))
+    return {r["ds"]: (r["gone"], r["rows"] - r["gone"]) for r in counts.collect()}
 
 
 def _record(spark: SparkSession, journal: str, target: str, copy: str, status: str) -> None:
@@ -66,7 +71,7 @@ def _erase(spark: SparkSession, target: str, closed: DataFrame, journal: str, da
     if hit:
         copy = f"{journal}/kept-{uuid.uuid4().hex}"
         rows = table.where(F.col("ds").isin(hit))
-        rows.join(closed, plain_id("user_uuid") == F.col("closed_id"), "left_anti").write.parquet(copy)
+        rows.join(closed, plain_id("user_uuid") == F.col("closed_id"), "left_anti").write.partitionBy("ds").parquet(copy)
         _record(spark, journal, target, copy, "copied")
         _replace_from(spark, journal, target, copy)
         _remove_own_copy(spark, copy)

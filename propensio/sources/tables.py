@@ -74,6 +74,7 @@ def write_partitions(
     files: int | None = None,
     schema: T.StructType | None = None,
     reject_empty: bool = True,
+    grouped: bool = False,
 ) -> None:
     """Replace only the partitions present in ``df`` at ``target``, a path or the name of a catalog table.
 
@@ -83,7 +84,8 @@ def write_partitions(
     most ``files`` files (hashing on the partition columns instead would send a whole day to one task).
     Without it, a rebalance hint lets adaptive execution group rows of the same partition into few
     tasks (and split a very large partition over several), so a multi-day write does not leave one
-    small file per task and day.
+    small file per task and day. Rows that are ``grouped``, read from files of one partition value each, are
+    written as they lie, without a shuffle.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     if schema is not None:
@@ -92,7 +94,7 @@ def write_partitions(
         raise EmptyPartitionError(f"refusing to write an empty frame to {target}")
     if files:
         df = df.repartition(files)
-    else:
+    elif not grouped:
         df = df.hint("rebalance", *cols)
     if "/" in target:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(target)

@@ -60,3 +60,11 @@ def test_a_stopped_run_is_finished_by_the_next(spark, scratch, monkeypatch):
     with pytest.warns(UserWarning, match="finished a stopped erasure"):
         erasure.erase_users(spark, {"t": target}, closed, f"{scratch}/journal")
     assert _left(spark, target) == [3, 3, 4, 6, 7]
+
+
+def test_rows_are_put_back_without_a_shuffle(spark, scratch, monkeypatch):
+    target, closed = _stored(spark, scratch), erasure.closed_accounts(_users(spark)).localCheckpoint()
+    hints, hint = [], type(closed).hint
+    monkeypatch.setattr(type(closed), "hint", lambda rows, name, *by: hints.append(name) or hint(rows, name, *by))
+    erasure.erase_users(spark, {"t": target}, closed, f"{scratch}/journal")
+    assert "rebalance" not in hints and _left(spark, target) == [3, 3, 4, 6, 7]
