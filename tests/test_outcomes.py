@@ -39,6 +39,12 @@ def test_backtest_has_a_row_per_run_date(spark, sf0001):
         backtest(features, ["2020-01-01"])
 
 
+@pytest.mark.filterwarnings("error:the fit has not converged")
+def test_replayed_fits_need_few_passes(spark, sf0001):
+    rows = backtest(load(spark, sf0001, "user_features"), [RUN], solver={"max_iter": 30}).collect()
+    assert rows[0]["area_under_roc"] > 0.5
+
+
 def test_areas_by_group_equal_those_of_each_group(spark):
     rows = [(d, (i * 7 % 10) / 10, (i * d) % 3 == 0) for d in (1, 2, 3) for i in range(30)] + [(4, 0.5, True)]
     df = spark.createDataFrame(rows, "day int, score double, hit boolean")
