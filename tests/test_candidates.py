@@ -30,6 +30,13 @@ def test_the_best_candidate_is_published_and_scores(spark, sf0001, scratch):
     assert scored.version == "v20261101_2" and scored.rows > 0
 
 
+@pytest.mark.filterwarnings("error:the fit has not converged")
+def test_candidates_need_few_passes(spark, sf0001, scratch):
+    few = [jobs.Candidate("all", solver={"max_iter": 30}), jobs.Candidate("contacted", True, {"max_iter": 30})]
+    rows = jobs.retrain_best(load(spark, sf0001, "user_features"), RUN_DATE, few, f"{scratch}/models", f"{scratch}/coefficients").collect()
+    assert sum(r["published"] for r in rows) == 1
+
+
 def test_unusable_rows_of_one_candidate_stop_the_run(spark, sf0001, scratch):
     features = load(spark, sf0001, "user_features").withColumn("sends_30d", F.lit(0))
     with pytest.raises(jobs.TrainingGuardError):
