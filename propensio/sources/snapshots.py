@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.parquet as pq
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from propensio.sources.tables import write_partitions
 from propensio.spec import user_features_schema
@@ -45,25 +43,15 @@ def check_schema(actual: T.StructType, declared: T.StructType, source: str = "in
 def check_files(spark: SparkSession, paths: Sequence[str], declared: T.StructType | None = None) -> None:
     """Check the schema of every file, those inside folders too, against the declared schema.
 
-    Tasks read the files and return problems only; the first by path is raised.
+    Only the files' footers are read, several at a time. The first problem by path is raised.
     """
     declared = declared or user_features_schema()
-
-    def problems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for path, content in zip(batch["path"], batch["content"]):
-                try:
-                    check_schema(from_arrow_schema(pq.read_schema(pa.BufferReader(content))), declared, path)
-                except SnapshotSchemaError as error:
-                    found.append((path, str(error)))
-            yield pd.DataFrame(found, columns=["path", "problem"])
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
-    found = files.load(list(paths)).select("path", "content").mapInPandas(problems, "path string, problem string")
-    first = found.orderBy("path").first()
-    if first:
-        raise SnapshotSchemaError(first["problem"])
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    files = sorted(r["path"] for r in listing.load(list(paths)).select("path").collect())
+    with ThreadPoolExecutor(16) as pool:
+        schemas = pool.map(inheritable_thread_target(spark)(lambda path: spark.read.parquet(path).schema), files)
+        for path, actual in zip(files, schemas):
+            check_schema(actual, declared, path)
 
 
 def read_snapshots(spark: SparkSession, paths: Sequence[str], declared: T.StructType | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streaming ingest of snapshot files and rescoring of the days they touch.
 
-Both jobs are Structured Streaming queries over a file source with a declared schema, processed with
-``foreachBatch``. Each micro-batch is written idempotently: its rows land in partitions
+Both jobs are Structured Streaming queries over the names of arriving files, processed with ``foreachBatch``:
+a batch's files are checked against the declared schema and then read like any table, so that each step reads
+only the columns it needs. Each micro-batch is written idempotently: its rows land in partitions
 ``ds=<day>/load_batch=<batch id>`` through dynamic partition overwrite, so when a batch is replayed after
 a failure (the checkpoint had not yet recorded it) the rewrite replaces its own earlier attempt instead
 of appending a second copy. Together with the checkpoint this gives exactly-once appends across
@@ -24,19 +25,23 @@ from propensio.sources.tables import stabilize, write_partitions
 from propensio.spec import SCORE_SCHEMA, user_features_schema
 
 BATCH = "load_batch"
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def snapshot_stream(
-    spark: SparkSession, source: str, declared: T.StructType | None = None, files_per_trigger: int | None = None
-) -> DataFrame:
-    """Arriving snapshot files as a stream with the declared schema.
+def arriving_files(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The paths of arriving snapshot files as a stream; the files themselves aren't read.
 
     A trigger takes all files that wait, or the oldest ``files_per_trigger`` of them.
     """
-    reader = spark.readStream.schema(declared or user_features_schema()).option("latestFirst", "false")
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("latestFirst", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source)
+    return reader.load(source).select("path")
+
+
+def read_arrived(files: DataFrame, declared: T.StructType) -> DataFrame:
+    """The rows of a micro-batch of ``arriving_files``."""
+    return files.sparkSession.read.schema(declared).parquet(*sorted(r["path"] for r in files.collect()))
 
 
 def batch_files(batch: DataFrame) -> list[str]:
@@ -64,8 +69,8 @@ def ingest_stream(
     """Append arriving snapshot rows to the day-partitioned feature table at ``table`` exactly once."""
     declared = declared or user_features_schema()
     writer = (
-        snapshot_stream(spark, source, declared, files_per_trigger)
-        .writeStream.foreachBatch(lambda df, bid: append_batch(df, bid, table, declared))
+        arriving_files(spark, source, files_per_trigger)
+        .writeStream.foreachBatch(lambda files, bid: append_batch(read_arrived(files, declared), bid, table, declared))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -106,14 +111,15 @@ def score_arriving_stream(
     """
     declared = declared or user_features_schema()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(files: DataFrame, batch_id: int) -> None:
+        batch = read_arrived(files, declared)
         append_batch(batch, batch_id, table, declared)
         days = [r["ds"] for r in batch.select("ds").distinct().collect()]
         if days:
             rescore_days(spark, table, days, audience, model, score_table)
 
     writer = (
-        snapshot_stream(spark, source, declared, files_per_trigger)
+        arriving_files(spark, source, files_per_trigger)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
     )

@@ -1,8 +1,10 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from propensio.sources.snapshots import SnapshotSchemaError, ingest_snapshots, read_feature_table
-from propensio.streaming.snapshots import append_batch, ingest_stream
+from propensio.streaming.snapshots import append_batch, arriving_files, ingest_stream
 
 
 def _day_files(spark, folder, landing, days):
@@ -68,3 +70,13 @@ def test_one_bad_file_in_a_folder_fails_the_load(spark, sf0001, scratch):
     good.drop("page_views_7d").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
     with pytest.raises(SnapshotSchemaError, match="page_views_7d"):
         ingest_snapshots(spark, [f"{scratch}/in"], f"{scratch}/out")
+
+
+def test_arriving_files_are_named_without_being_read(spark, scratch):
+    # Made up for the test: nothing could read rows from this file.
+    Path(scratch, "landing").mkdir()
+    Path(scratch, "landing", "part-0.parquet").write_text("no snapshot")
+    named = []
+    stream = arriving_files(spark, f"{scratch}/landing").writeStream.foreachBatch(lambda files, _: named.extend(files.collect()))
+    stream.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert [r["path"].rsplit("/", 1)[1] for r in named] == ["part-0.parquet"]
