@@ -12,16 +12,15 @@ import datetime as dt
 import hashlib
 import math
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -249,19 +248,17 @@ def fit_partitions(rows: int, cores: int) -> int:
     return max(1, min(cores, math.ceil(rows / 10_000)), math.ceil(rows / 1_000_000))
 
 
-def _fit_input(train: DataFrame, spec: FeatureSpec, sort: bool = False) -> DataFrame:
+def _fit_input(train: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Model inputs and label, spread evenly and materialised, since every pass of a fit reads them.
 
-    With ``sort``, each task has rows of similar size one after another. They mostly fall into the same nodes of a tree, whose
+    Each task has rows of similar size one after another. They mostly fall into the same nodes of a tree, whose
     counts then stay in the processor's cache.
     """
     rows = train.select(*[f"`{c}`" for c in spec.model_inputs], F.col(f"`{spec.label}`").cast("double").alias(spec.label))
     target = fit_partitions(rows.count(), train.sparkSession.sparkContext.defaultParallelism)
     if target != rows.rdd.getNumPartitions():
         rows = rows.repartition(target)
-    if sort:
-        rows = rows.sortWithinPartitions(reduce(Column.__add__, [F.log1p(F.abs(f"`{c}`")) for c in spec.model_inputs]))
-    return stabilize(rows)
+    return stabilize(rows.sortWithinPartitions(reduce(Column.__add__, [F.log1p(F.abs(f"`{c}`")) for c in spec.model_inputs])))
 
 
 def fit_pipeline(train: DataFrame, classifier, spec: FeatureSpec = DEFAULT_SPEC) -> PipelineModel:
@@ -273,28 +270,60 @@ def fit_pipeline(train: DataFrame, classifier, spec: FeatureSpec = DEFAULT_SPEC)
             classifier,
         ]
     )
-    return pipeline.fit(_fit_input(train, spec, sort=True))
+    return pipeline.fit(_fit_input(train, spec))
 
 
-def _loss_terms(rows: DataFrame, mean: np.ndarray, std: np.ndarray, theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Log-loss of ``theta`` summed over ``rows``, with its gradient and Hessian. The last column is the label, the last weight the intercept."""
-    size = len(theta)
+def _fit_blocks(train: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Model inputs and label, materialised as the bytes of one matrix per thousand rows.
+
+    Every pass of a fit reads them, and then copies memory where it would convert each value. Matrices are small, since Spark keeps
+    a hundred records of a checkpoint in memory while it reads or writes them.
+    """
+    rows = train.select(*[f"`{c}`" for c in (*spec.model_inputs, spec.label)])
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 + size + size * size)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.to_numpy(dtype=float)
-            x, y = np.ones((len(values), size)), values[:, -1]
-            x[:, :-1] = (values[:, :-1] - mean) / std
-            margin = x @ theta
-            p = 1.0 / (1.0 + np.exp(-np.clip(margin, -700, 700)))
-            total[0] += (np.logaddexp(0.0, margin) - y * margin).sum()
-            total[1 : 1 + size] += x.T @ (p - y)
-            total[1 + size :] += (x.T @ (x * (p * (1.0 - p))[:, None])).ravel()
-        yield pd.DataFrame({"terms": [total]})
-
-    # a number per pair of inputs from each task, added in the same order every time
-    sums = sum(np.array(r["terms"]) for r in rows.mapInPandas(partial, "terms array<double>").collect())
+            values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            if np.isnan(values).any():
+                raise ValueError("a model input or label is missing or NaN")
+            blocks = [values[i : i + 1000].tobytes() for i in range(0, len(values), 1000)]
+            yield pa.RecordBatch.from_pydict({"block": pa.array(blocks, pa.binary())})
+
+    return stabilize(rows.mapInArrow(pack, "block binary").coalesce(4 * train.sparkSession.sparkContext.defaultParallelism))
+
+
+def _over_blocks(
+    blocks: DataFrame, width: int, terms: Callable[[np.ndarray], np.ndarray], combine: Callable[..., np.ndarray] = np.add
+) -> np.ndarray:
+    """``terms`` of each matrix of ``width`` columns, combined within each task and then, in the same order every time, over the tasks."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for block in (b for batch in batches for b in batch.column(0)):
+            found = terms(np.frombuffer(block.as_buffer()).reshape(-1, width))
+            total = found if total is None else combine(total, found)
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"terms": pa.array([total], pa.list_(pa.float64()))})
+
+    return reduce(combine, [np.array(r["terms"]) for r in blocks.mapInArrow(partial, "terms array<double>").collect()])
+
+
+def _loss_terms(
+    blocks: DataFrame, varies: np.ndarray, mean: np.ndarray, std: np.ndarray, theta: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log-loss of ``theta`` summed over all rows, with its gradient and Hessian, for the inputs that vary. The last weight is the intercept."""
+    size = len(theta)
+
+    def terms(values: np.ndarray) -> np.ndarray:
+        x, y = np.ones((len(values), size)), values[:, -1]
+        x[:, :-1] = (values[:, :-1][:, varies] - mean) / std
+        margin = x @ theta
+        p = 1.0 / (1.0 + np.exp(-np.clip(margin, -700, 700)))
+        loss = (np.logaddexp(0.0, margin) - y * margin).sum()
+        return np.concatenate([[loss], x.T @ (p - y), (x.T @ (x * (p * (1.0 - p))[:, None])).ravel()])
+
+    # a number per pair of inputs from each task
+    sums = _over_blocks(blocks, len(varies) + 1, terms)
     return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
 
 
@@ -339,18 +368,23 @@ def fit_logistic(
     raises the objective is halved. It ends when a step gains less than ``tol`` of the objective. Warns if
     ``max_iter`` passes were not enough, as the weights may then be off the minimiser.
     """
-    rows = _fit_input(train, spec)
-    metrics = Summarizer.metrics("count", "min", "max", "mean", "std").summary(F.col(FEATURES))
-    found = assemble_features(rows, spec).select(metrics.alias("s")).first()["s"]
-    low, high, mean, std = (found[k].toArray() for k in ("min", "max", "mean", "std"))
+    blocks, width = _fit_blocks(train, spec), len(spec.model_inputs) + 1
+    bounds = _over_blocks(blocks, width, lambda v: np.concatenate([v.min(axis=0), -v.max(axis=0)]), np.minimum)
+    low, high = bounds[: width - 1], -bounds[width:-1]
+
+    def moments(values: np.ndarray) -> np.ndarray:
+        above = values[:, :-1] - low
+        return np.concatenate([[len(above)], above.sum(axis=0), (above**2).sum(axis=0)])
+
+    count, sums, squares = np.split(_over_blocks(blocks, width, moments), [1, width])
+    mean, std = low + sums / count, np.sqrt(np.maximum(squares - sums**2 / count, 0.0) / max(count[0] - 1, 1))
     varies = (high > low) & (std > 0)
-    used = rows.select(*[c for c, v in zip(spec.model_inputs, varies) if v], spec.label)
     # the intercept comes last and is free of the penalty
     l1, l2 = (np.append(np.full(varies.sum(), reg * share), 0.0) for share in (l1_ratio, 1.0 - l1_ratio))
     theta = np.zeros(len(l1))
     start, step, least = theta, theta, math.inf
     for _ in range(max_iter):
-        loss, grad, hess = (t / found["count"] for t in _loss_terms(used, mean[varies], std[varies], theta))
+        loss, grad, hess = (t / count[0] for t in _loss_terms(blocks, varies, mean[varies], std[varies], theta))
         value = loss + l1 @ abs(theta) + l2 @ theta**2 / 2
         if value > least:
             step = step / 2

@@ -32,6 +32,7 @@ from propensio.sources.tables import (
     EmptyPartitionError,
     read_partitioned,
     stabilize,
+    wide_plans,
     write_coefficients,
     write_partitions,
     write_scores,
@@ -76,13 +77,16 @@ def guarded_split(
     split_keys: list[str] | None = None,
     seed: int = 2019,
     contacted_only: bool = False,
+    train_only: bool = False,
 ) -> tuple[DataFrame, Row]:
     """The training set for ``run_date``, split, materialised and checked: unusable rows raise before anything is fitted.
 
-    Returns the rows, with ``_finite`` telling which have finite inputs, and the guard's counts.
+    Returns the rows, with ``_finite`` telling which have finite inputs, and the guard's counts. With ``train_only``, no test rows are kept.
     """
     rows = build_training_set(features, prep.as_date(run_date), fraction, spec, contacted_only, random_sample)
     split = smp.split_train_test(rows, seed=seed, keys=split_keys)
+    if train_only:
+        split = split.where(F.col("split") == "train")
     split = stabilize(split.withColumn("_finite", prep.all_inputs_finite(spec)))
     guard = smp.training_guard(split.where(F.col("split") == "train"), F.col("_finite"), spec.label).first()
     if not guard["ok"]:
@@ -147,13 +151,14 @@ def retrain_best(
     """
     run, spark = prep.as_date(run_date), features.sparkSession
     kinds = {True, *(c.contacted_only for c in candidates)}
-    splits = {k: guarded_split(features, run, fraction, spec, False, ["user_uuid", "ds"], contacted_only=k)[0] for k in kinds}
-    fit = inheritable_thread_target(spark)(lambda c: fit_split(splits[c.contacted_only], spec, c.solver, c.classifier))
-    with ThreadPoolExecutor(parallelism) as pool:
-        models = list(pool.map(fit, candidates))
-    test = splits[True].where((F.col("split") == "test") & F.col("_finite"))
-    scored = [mdl.predict(m, test, keep=[spec.label]).withColumn("candidate", F.lit(c.name)) for c, m in zip(candidates, models)]
-    scored = stabilize(reduce(DataFrame.unionByName, scored))
+    with wide_plans(spark):
+        splits = {k: guarded_split(features, run, fraction, spec, False, ["user_uuid", "ds"], contacted_only=k)[0] for k in kinds}
+        fit = inheritable_thread_target(spark)(lambda c: fit_split(splits[c.contacted_only], spec, c.solver, c.classifier))
+        with ThreadPoolExecutor(parallelism) as pool:
+            models = list(pool.map(fit, candidates))
+        test = splits[True].where((F.col("split") == "test") & F.col("_finite"))
+        scored = [mdl.predict(m, test, keep=[spec.label]).withColumn("candidate", F.lit(c.name)) for c, m in zip(candidates, models)]
+        scored = stabilize(reduce(DataFrame.unionByName, scored))
     counts = scored.groupBy("candidate").agg(F.count("*").alias("test_rows"), F.count_if(F.col(spec.label) == 1).alias("positives"))
     areas = {r["candidate"]: r for r in ev.binary_metrics(scored, "positive_probability", spec.label, by=["candidate"]).join(counts, "candidate").collect()}
     if not areas:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -131,6 +132,25 @@ def read_partitioned(spark: SparkSession, target: str, schema: T.StructType) ->
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+@contextmanager
+def wide_plans(spark: SparkSession) -> Iterator[None]:
+    """Within this block, preparing rows of many columns is planned quickly and runs as compiled code.
+
+    Spark merges the steps of a plan into one method. The JVM never compiles methods of over 8,000 bytes, and some 45 columns make longer
+    ones. Such plans run step by step here, several times faster than as one interpreted method. Nor does the optimizer derive further
+    filters from those on computed columns, which takes it minutes for so many.
+    """
+    settings = {"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.constraintPropagation.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def stabilize(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once for several reads and cut its lineage.
 

@@ -63,6 +63,14 @@ def test_fit_needs_few_passes(fitted):
     assert np.allclose(few.weights, mdl.linear_model_from_pipeline(model).weights, atol=1e-6)
 
 
+def test_a_fit_keeps_its_rows_as_small_matrices(spark):
+    spec = FeatureSpec(raw_features=("a", "b"), model_ratios=())
+    rows = spark.range(0, 2500, 1, 1).selectExpr("id AS a", "id * 0.5 AS b", f"id % 2 AS {spec.label}")
+    blocks = [np.frombuffer(r["block"]).reshape(-1, 3) for r in mdl._fit_blocks(rows, spec).collect()]
+    assert [len(b) for b in blocks] == [1000, 1000, 500]
+    assert np.array_equal(np.concatenate(blocks), [[i, i / 2, i % 2] for i in range(2500)])
+
+
 def test_fit_with_constant_inputs_and_without_penalty(spark):
     spec = FeatureSpec(raw_features=("a", "b"), model_ratios=())
     rows = [(float(a), 3.0, int(a % 3 == 0 or a > 6)) for a in range(10)]

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from propensio.sources.tables import read_partitioned, write_coefficients
+from propensio.sources.tables import read_partitioned, wide_plans, write_coefficients
 from propensio.spec import COEFFICIENT_SCHEMA
 
 
@@ -20,3 +20,11 @@ def test_named_table_keeps_its_other_partitions(spark, scratch):
         assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
     finally:
         spark.sql("DROP DATABASE models CASCADE")
+
+
+def test_wide_plans_leave_the_session_as_it_was(spark):
+    settings = ("spark.sql.codegen.hugeMethodLimit", "spark.sql.constraintPropagation.enabled")
+    before = [spark.conf.get(s) for s in settings]
+    with wide_plans(spark):
+        assert [spark.conf.get(s) for s in settings] == ["8000", "false"]
+    assert [spark.conf.get(s) for s in settings] == before
