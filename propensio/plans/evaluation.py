@@ -21,7 +21,7 @@ from propensio.operators.ranking import assign_deciles
 from propensio.plans import sql_fragments as sq
 from propensio.plans.defaults import BRAND, MODEL_VERSION, RUN_DATE, load
 from propensio.plans.jobs import fit_split, guarded_split
-from propensio.sources.tables import stabilize
+from propensio.sources.tables import stabilize, wide_plans
 from propensio.spec import DEFAULT_SPEC, FeatureSpec
 
 BACKTEST_RUN_DATES = (dt.date(2026, 10, 11), dt.date(2026, 10, 18), dt.date(2026, 10, 25))
@@ -51,15 +51,15 @@ def backtest(
     spark = features.sparkSession
 
     def replay(run: dt.date) -> DataFrame:
-        split, _ = guarded_split(features, run, fraction, spec, random_sample=False, split_keys=["user_uuid", "ds"])
+        split, _ = guarded_split(features, run, fraction, spec, random_sample=False, split_keys=["user_uuid", "ds"], train_only=True)
         model = fit_split(split, spec, solver)
         day = features.where(F.col("ds") == F.lit(run - dt.timedelta(days=2)))
         rows = outcomes.scoring_rows_with_outcomes(day, spec).where(F.col(outcomes.ENGAGED).isNotNull())
         return mdl.predict(model, rows, keep=["ds", outcomes.ENGAGED, baseline])
 
-    with ThreadPoolExecutor(parallelism) as pool:
+    with wide_plans(spark), ThreadPoolExecutor(parallelism) as pool:
         parts = list(pool.map(inheritable_thread_target(spark)(replay), runs))
-    scored = stabilize(reduce(DataFrame.unionByName, parts))
+        scored = stabilize(reduce(DataFrame.unionByName, parts))
     counts = scored.groupBy("ds").agg(
         F.count("*").alias("evaluated_rows"), F.count_if(outcomes.ENGAGED).alias("engaged_rows")
     )
