@@ -21,7 +21,7 @@ from propensio.operators.model import LinearModel
 from propensio.operators.prepare import scoring_features_all_days
 from propensio.plans.scoring import rank_scored, scored_members
 from propensio.sources.snapshots import check_files, read_feature_table
-from propensio.sources.tables import stabilize, write_partitions
+from propensio.sources.tables import stabilize, wide_plans, write_partitions
 from propensio.spec import SCORE_SCHEMA, user_features_schema
 
 BATCH = "load_batch"
@@ -87,7 +87,8 @@ def rescore_days(
 ) -> None:
     """Score every stored row of ``days`` again and replace those days in the score table."""
     features = read_feature_table(spark, table).where(F.col("ds").isin(*days))
-    scored = stabilize(scored_members(scoring_features_all_days(features), audience, model))
+    with wide_plans(spark):
+        scored = stabilize(scored_members(scoring_features_all_days(features), audience, model))
     write_partitions(rank_scored(scored, by_day=True), score_table, "ds", schema=SCORE_SCHEMA, reject_empty=False)
 
 
