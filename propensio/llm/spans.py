@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 
+#: Bytes hashed at a time. Powers are kept for so many places only, however long the texts are.
+BLOCK = 1 << 16
+
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-@functools.lru_cache(4)
-def _power_table(base: int, size: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate(([np.uint64(1)], np.full(size - 1, base, np.uint64))))
+def _powers(base: int) -> np.ndarray:
+    """The first ``BLOCK`` powers of ``base`` modulo 2**64."""
+    return np.multiply.accumulate(np.concatenate(([np.uint64(1)], np.full(BLOCK - 1, base, np.uint64))))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo 2**64."""
-    return _power_table(base, max(1 << 16, 1 << n.bit_length()))[:n]
+_UP, _DOWN = _powers(_BASE), _powers(_INVERSE)
 
 
 def letters_table(digits: bool) -> bytes:
@@ -35,6 +34,13 @@ def word_spans(plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(plain: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, the same wherever the span stands."""
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(_VALUES[plain] * _powers(_BASE, len(plain)), dtype=np.uint64)))
-    own = (sums[ends] - sums[starts]) * _powers(_INVERSE, len(plain) + 1)[starts]
+    sums = np.zeros(len(plain) + 1, np.uint64)
+    for at in range(0, len(plain), BLOCK):
+        part = plain[at : at + BLOCK]
+        own = np.cumsum(_VALUES[part] * _UP[: len(part)], out=sums[at + 1 : at + 1 + len(part)])
+        if at:
+            own *= np.uint64(pow(_BASE, at, 1 << 64))
+            own += sums[at]
+    blocks = np.array([pow(_INVERSE, at, 1 << 64) for at in range(0, len(plain) + 1, BLOCK)], np.uint64)
+    own = (sums[ends] - sums[starts]) * _DOWN[starts & BLOCK - 1] * blocks[starts // BLOCK]
     return (own ^ own >> np.uint64(29)) * np.uint64(_BASE)

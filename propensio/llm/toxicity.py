@@ -71,15 +71,22 @@ class Words:
         self.text = np.searchsorted(stops, self.starts - 1, side="right")
         self.distinct, self.first, self.number = np.unique(self.hashes, return_index=True, return_inverse=True)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """All overlapping windows of distinct words' numbers, -1 past a text's end, and the text of each."""
+    def window_blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All overlapping windows of distinct words' numbers, -1 past a text's end, and the text of each, some at a time."""
         texts, firsts, lengths = np.unique(self.text, return_index=True, return_counts=True)
         counts = np.maximum(0, -(-(lengths - WINDOW) // STEP)) + 1
         owner = np.repeat(np.arange(len(texts)), counts)
         step = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        places = (step * STEP)[:, None] + np.arange(WINDOW)
-        inside = places < lengths[owner][:, None]
-        return np.where(inside, self.number[np.where(inside, places + firsts[owner][:, None], 0)], -1), texts[owner]
+        for at in range(0, max(1, len(owner)), BLOCK):
+            own = owner[at : at + BLOCK]
+            places = (step[at : at + BLOCK] * STEP)[:, None] + np.arange(WINDOW)
+            inside = places < lengths[own][:, None]
+            yield np.where(inside, self.number[np.where(inside, places + firsts[own][:, None], 0)], -1), texts[own]
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The blocks of windows as one."""
+        ids, owner = zip(*self.window_blocks())
+        return np.concatenate(ids), np.concatenate(owner)
 
 
 class Inputs:
@@ -90,9 +97,9 @@ class Inputs:
         self.lengths = words.ends[first] - words.starts[first]
         self.starts = np.cumsum(self.lengths) - self.lengths
         places = np.arange(self.lengths.sum()) + np.repeat(words.starts[first] - self.starts, self.lengths)
-        text = words.letters.astype(np.uint32)
         # each letter with its neighbours, the blanks around a word included
-        triples = (text[places - 1] << 16 | text[places] << 8 | text[places + 1]).astype(np.uint64) * _MIX
+        before, own, after = (words.letters[places + d].astype(np.uint32) for d in (-1, 0, 1))
+        triples = (before << 16 | own << 8 | after).astype(np.uint64) * _MIX
         self.triples = (triples >> np.uint64(64 - ROW_BITS)).astype(np.int64)
         self.words = (words.distinct[numbers] >> np.uint64(64 - ROW_BITS)).astype(np.int64)
         self.odds = odds.of(words.distinct[numbers])
@@ -246,10 +253,9 @@ def scores(model: tuple[Weights, Odds] | None, texts: list[bytes | None]) -> np.
     words = Words(texts) if model else None
     if words and len(words.starts):
         p, odds = model
-        ids, owner = words.windows()
         tables = gate_tables(p, Inputs(words, np.arange(len(words.distinct)), odds).vectors(p))
-        for at in range(0, len(ids), BLOCK):
-            np.maximum.at(best, owner[at : at + BLOCK], forward(p, tables, ids[at : at + BLOCK]))
+        for ids, owner in words.window_blocks():
+            np.maximum.at(best, owner, forward(p, tables, ids))
     return _sigmoid(best)
 
 
